@@ -246,6 +246,26 @@ def output_names(requests: DataFrame, run_date: dt.date) -> DataFrame:
 
 # -- statuses -----------------------------------------------------------------
 
+STATUS_ATTRIBUTES = ("status", "filename", "path", "row_count", "size_bytes")
+
+
+def current_status(
+    updates: DataFrame,
+    keys: tuple[str, ...] = ("request_id", "channel"),
+    attributes: tuple[str, ...] = STATUS_ATTRIBUTES,
+    order: str = "seq",
+) -> DataFrame:
+    """Current state per key from an append-only update log: last write wins per attribute.
+
+    An update that leaves an attribute NULL does not erase it; the attribute
+    takes its value from the latest update that set it. One grouped
+    aggregation with map-side partial aggregation, so a request with many
+    updates is combined before the shuffle.
+    """
+    latest = [F.max_by(F.col(a), F.when(F.col(a).isNotNull(), F.col(order))).alias(a) for a in attributes]
+    return updates.groupBy(*keys).agg(*latest, F.max(order).alias("last_seq"))
+
+
 
 def channel_status_rows(requests: DataFrame) -> DataFrame:
     """(id, channel, status) for each selected channel; a missing status shows as Pending."""

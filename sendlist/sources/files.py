@@ -16,7 +16,7 @@ def clean_lines(spark: SparkSession, path: str, header_names: tuple[str, ...] =
     after that and header lines are dropped. Equal lines stay separate.
     """
     text = spark.read.text(path)
-    line = F.trim(F.regexp_replace(F.col("value"), r'"', ""), " \t\r\n\f\u000b")
+    line = F.trim(F.regexp_replace(F.col("value"), r'"', ""), F.lit(" \t\r\n\f\u000b"))
     cleaned = text.select(line.alias("line"))
     return cleaned.filter((F.col("line") != F.lit("")) & ~F.col("line").isin(*header_names))
 
