@@ -15,8 +15,8 @@ def read_zip_upload(spark: SparkSession, path: str, *, header: bool = True, spli
     """
     if split_commas:
         lines = spark.read.option("header", header).schema("line string").option("sep", "\u0001").csv(path)
-        items = F.explode(F.split(F.col("line"), ","))
-        return lines.select(F.regexp_replace(items, r'^"|"$', "").alias("zip_code"))
+        items = lines.select(F.explode(F.split(F.col("line"), ",")).alias("item"))
+        return items.select(F.regexp_replace(F.col("item"), r'^"|"$', "").alias("zip_code"))
     return (
         spark.read.schema("zip_code string")
         .option("header", header)
