@@ -58,7 +58,7 @@ class LedgerStore:
         if not rows:
             return
         names = [f.name for f in CHANNEL_RUNS.fields]
-        data = [tuple(r.get(n) if n != "seq" else next_seq() for n in names) for r in rows]
+        data = [tuple(r.get(n) if n != "seq" else (r.get("seq") or next_seq()) for n in names) for r in rows]
         self._append(self.spark.createDataFrame(data, CHANNEL_RUNS), self.channel_path)
 
     def record_channel(self, request_id: int, channel: str, **values) -> None:
@@ -66,7 +66,7 @@ class LedgerStore:
 
     def record_request(self, request_id: int, overall_status: str, **values) -> None:
         names = [f.name for f in REQUEST_RUNS.fields]
-        row = {"request_id": request_id, "overall_status": overall_status, **values, "seq": next_seq()}
+        row = {"request_id": request_id, "overall_status": overall_status, "seq": next_seq(), **values}
         data = [tuple(row.get(n) for n in names)]
         self._append(self.spark.createDataFrame(data, REQUEST_RUNS), self.request_path)
 
