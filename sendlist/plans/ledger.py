@@ -24,6 +24,7 @@ from sendlist.functions.channels import (
 )
 from sendlist.functions.display import count_text, format_size, percent, timestamp_text
 from sendlist.functions.text import comma_items, digits_only, safe_name
+from sendlist.operators.sizing import bounded_count, maybe_broadcast
 from sendlist.schemas import CHANNEL_FIELDS, CHANNELS
 
 NOT_SELECTED = "NOT_SELECTED"
@@ -57,12 +58,18 @@ def case_key(c: Column) -> Column:
 # -- ownership and scope ------------------------------------------------------
 
 
+# Operator tables up to this many rows are broadcast to the request scan.
+OWNER_BROADCAST_ROWS = 1_000_000
+
+
 def requests_with_owner(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Requests that have an owner, with the owner's name (inner join on created_by = id).
 
-    The operator table is a small fixed dimension, so it is broadcast.
+    The operator table is broadcast once its row count is known to be within
+    a limit; a larger one is shuffle-joined.
     """
-    owners = F.broadcast(users.select(F.col("id").alias("_owner_id"), "username"))
+    owners = users.select(F.col("id").alias("_owner_id"), "username")
+    owners = maybe_broadcast(owners, bounded_count(owners, OWNER_BROADCAST_ROWS), OWNER_BROADCAST_ROWS)
     return requests.join(owners, requests["created_by"] == owners["_owner_id"], "inner").drop("_owner_id")
 
 

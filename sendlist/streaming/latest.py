@@ -31,11 +31,11 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from sendlist.operators.latest import EMAIL, TIME, latest_matching
 from sendlist.schemas import TRANSACTIONS
+from sendlist.session import path_exists
 
 
 def _commit_path(state_dir: str) -> str:
@@ -53,10 +53,9 @@ class LatestMatchingTable:
     # -- versions --------------------------------------------------------------
     def latest_version(self, before: int | None = None) -> int | None:
         """Newest committed batch version (below ``before`` if given), read from the commit markers."""
-        try:
-            marks = self.spark.read.option("recursiveFileLookup", True).text(_commit_path(self.state_dir))
-        except AnalysisException:
+        if not path_exists(self.spark, _commit_path(self.state_dir)):
             return None
+        marks = self.spark.read.option("recursiveFileLookup", True).text(_commit_path(self.state_dir))
         versions = marks.select(F.get_json_object("value", "$.version").cast("long").alias("v"))
         if before is not None:
             versions = versions.filter(F.col("v") < F.lit(before))
