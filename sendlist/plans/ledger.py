@@ -162,7 +162,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(criteria == F.lit("state"), F.size(comma_items(F.col("criteria_value"))) == 0)
         .otherwise(F.lit(False))
     )
-    no_zip = (criteria == F.lit("zips")) & (F.col("zip_file_path").isNull() | (F.col("zip_file_path") == F.lit("")))
+    zip_path = F.trim(F.col("zip_file_path"))
+    no_zip = (criteria == F.lit("zips")) & (zip_path.isNull() | (zip_path == F.lit("")))
     error = (
         F.when(name.isNull() | (name == F.lit("")), F.lit("name_required"))
         .when(F.col("_first_id") < F.col("id"), F.lit("name_taken"))

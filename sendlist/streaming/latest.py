@@ -8,20 +8,29 @@ it - so the job keeps, per e-mail, every *candidate*: each row at or after
 the e-mail's latest matching time (all rows while nothing has matched). Rows
 older than that time can never be in the result and are dropped.
 
+State layout, bucketed by a hash of the e-mail so that a micro-batch reads
+and rewrites only the buckets its rows touch::
+
+    <state>/candidates/v=<batch>/bucket=<b>/   candidate rows of bucket b as of that batch
+    <state>/result/v=<batch>/bucket=<b>/       result rows of bucket b as of that batch
+    <state>/_commits/v=<batch>/                marker: bucket -> batch holding its current data
+
 Each micro-batch (``foreachBatch``):
 
-1. takes the batch's rows with an e-mail and a time;
-2. merges them into the candidates of the e-mails they touch (a semi join on
-   the touched e-mails, then a grouped ``max`` - with map-side partial
-   aggregation, so a hot e-mail never lands whole in one task - and a
-   filter against it);
-3. writes the new candidate table and the derived result table as version
-   ``v=<batch id>`` under the state folder, then a commit marker.
-
-A re-executed batch rebuilds its own version from the previous committed one
-and overwrites it, so restarts neither lose nor repeat rows; Spark's
-checkpoint records which batches are done. Readers take the newest committed
-version.
+1. takes the batch's rows with an e-mail and a time and the set of buckets
+   they touch (at most ``buckets`` small integers);
+2. merges them with the current candidates of those buckets: a grouped
+   ``max`` of the matching times (map-side partial aggregation, so a hot
+   e-mail never lands whole in one task) and a filter against it;
+3. writes the touched buckets' new candidates and results under
+   ``v=<batch id>`` - rebalanced by bucket, so each bucket lands in few
+   files while Spark's adaptive execution splits an oversized bucket over
+   several tasks - then the commit marker.
+
+A re-executed batch rebuilds its own version from the previous committed
+marker and overwrites it, so restarts neither lose nor repeat rows; Spark's
+checkpoint records which batches are done. Readers follow the newest marker.
+Older versions are left in place for readers still using them.
 """
 
 from __future__ import annotations
@@ -35,78 +44,102 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sendlist.operators.latest import EMAIL, TIME, latest_matching
 from sendlist.schemas import TRANSACTIONS
-from sendlist.session import path_exists
+from sendlist.session import list_dirs, path_exists
+
+DEFAULT_BUCKETS = 16
+_EMPTY_MARKER = {"version": None, "candidates": {}, "result": {}}
+
 
+def bucket_of(email: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(email), F.lit(buckets)).cast("int")
 
-def _commit_path(state_dir: str) -> str:
-    return f"{state_dir.rstrip('/')}/_commits"
+
+def _bucket_dirs(spark: SparkSession, folder: str) -> set[int]:
+    return {int(n.split("=", 1)[1]) for n in list_dirs(spark, folder) if n.startswith("bucket=")}
 
 
 class LatestMatchingTable:
     """Maintains the latest-matching rows of a transaction stream under ``state_dir``."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, predicate: Callable[[], Column]):
+    def __init__(
+        self, spark: SparkSession, state_dir: str, predicate: Callable[[], Column], buckets: int = DEFAULT_BUCKETS
+    ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.predicate = predicate
-
-    # -- versions --------------------------------------------------------------
-    def latest_version(self, before: int | None = None) -> int | None:
-        """Newest committed batch version (below ``before`` if given), read from the commit markers."""
-        if not path_exists(self.spark, _commit_path(self.state_dir)):
-            return None
-        marks = self.spark.read.option("recursiveFileLookup", True).text(_commit_path(self.state_dir))
-        versions = marks.select(F.get_json_object("value", "$.version").cast("long").alias("v"))
+        self.buckets = buckets
+
+    # -- committed versions ------------------------------------------------------
+    @property
+    def _commits(self) -> str:
+        return f"{self.state_dir}/_commits"
+
+    def _marker(self, before: int | None = None) -> dict:
+        """The newest commit marker (below ``before`` if given); empty before the first batch."""
+        if not path_exists(self.spark, self._commits):
+            return dict(_EMPTY_MARKER)
+        marks = self.spark.read.option("recursiveFileLookup", True).text(self._commits)
+        version = F.get_json_object("value", "$.version").cast("long")
         if before is not None:
-            versions = versions.filter(F.col("v") < F.lit(before))
-        return versions.agg(F.max("v")).first()[0]
-
-    def _version_path(self, kind: str, version: int) -> str:
-        return f"{self.state_dir}/{kind}/v={version}"
-
-    def _read(self, kind: str, version: int | None) -> DataFrame | None:
-        if version is None:
-            return None
-        return self.spark.read.schema(TRANSACTIONS).parquet(self._version_path(kind, version))
+            marks = marks.filter(version < F.lit(before))
+        newest = marks.orderBy(version.desc()).select("value").first()
+        return dict(_EMPTY_MARKER) if newest is None else json.loads(newest["value"])
+
+    def _read(self, kind: str, placement: dict, buckets: list[int] | None = None) -> DataFrame:
+        chosen = sorted(int(b) for b in placement) if buckets is None else [b for b in buckets if str(b) in placement]
+        paths = [f"{self.state_dir}/{kind}/v={placement[str(b)]}/bucket={b}" for b in chosen]
+        if not paths:
+            return self.spark.createDataFrame([], TRANSACTIONS)
+        return self.spark.read.schema(TRANSACTIONS).parquet(*paths)
 
-    def candidates(self, before: int | None = None) -> DataFrame | None:
-        return self._read("candidates", self.latest_version(before))
+    def candidates(self) -> DataFrame:
+        return self._read("candidates", self._marker()["candidates"])
 
     def result(self) -> DataFrame:
         """The current result table (empty before the first committed batch)."""
-        version = self.latest_version()
-        if version is None:
-            return self.spark.createDataFrame([], TRANSACTIONS)
-        return self._read("result", version)
+        return self._read("result", self._marker()["result"])
 
-    # -- one micro-batch -------------------------------------------------------
+    # -- one micro-batch ---------------------------------------------------------
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*TRANSACTIONS.fieldNames()).filter(F.col(EMAIL).isNotNull() & F.col(TIME).isNotNull())
-        previous = self.candidates(before=batch_id)
-        if previous is None:
-            touched_old = None
-            untouched = None
+        rows = (
+            batch.select(*TRANSACTIONS.fieldNames())
+            .filter(F.col(EMAIL).isNotNull() & F.col(TIME).isNotNull())
+            .withColumn("bucket", bucket_of(F.col(EMAIL), self.buckets))
+        )
+        marker = self._marker(before=batch_id)
+        if marker["candidates"]:
+            # Only buckets this batch touches are read and rewritten (at most `buckets` integers).
+            touched = sorted(r.bucket for r in rows.select("bucket").distinct().collect())
+            previous = self._read("candidates", marker["candidates"], touched)
+            pool = previous.withColumn("bucket", bucket_of(F.col(EMAIL), self.buckets)).unionByName(rows)
         else:
-            touched = rows.select(EMAIL).distinct()
-            touched_old = previous.join(touched, EMAIL, "left_semi")
-            untouched = previous.join(touched, EMAIL, "left_anti")
-        pool = rows if touched_old is None else touched_old.unionByName(rows)
+            pool = rows
         latest = pool.filter(self.predicate()).groupBy(EMAIL).agg(F.max(TIME).alias("_m"))
-        kept = (
-            pool.join(latest, EMAIL, "left")
-            .filter(F.col("_m").isNull() | (F.col(TIME) >= F.col("_m")))
-            .drop("_m")
+        kept = pool.join(latest, EMAIL, "left").filter(F.col("_m").isNull() | (F.col(TIME) >= F.col("_m"))).drop("_m")
+
+        cand_dir = f"{self.state_dir}/candidates/v={batch_id}"
+        kept.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(cand_dir)
+        # Every touched bucket keeps at least one candidate, so the written buckets are the touched ones.
+        touched = sorted(_bucket_dirs(self.spark, cand_dir))
+        if not touched:
+            return
+        fresh = self.spark.read.schema(TRANSACTIONS).parquet(cand_dir)
+        result = latest_matching(fresh, lambda df: df.filter(self.predicate())).withColumn(
+            "bucket", bucket_of(F.col(EMAIL), self.buckets)
         )
-        state = kept if untouched is None else untouched.unionByName(kept)
-        cand_path = self._version_path("candidates", batch_id)
-        state.write.mode("overwrite").parquet(cand_path)
-        staged = self.spark.read.schema(TRANSACTIONS).parquet(cand_path)
-        result = latest_matching(staged, lambda df: df.filter(self.predicate()))
-        result.write.mode("overwrite").parquet(self._version_path("result", batch_id))
-        marker = self.spark.createDataFrame([(json.dumps({"version": batch_id}),)], "value string")
-        marker.coalesce(1).write.mode("overwrite").text(f"{_commit_path(self.state_dir)}/v={batch_id}")
-
-    # -- the streaming query ---------------------------------------------------
+        result_dir = f"{self.state_dir}/result/v={batch_id}"
+        result.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(result_dir)
+
+        written = _bucket_dirs(self.spark, result_dir)
+        cand_map = {**marker["candidates"], **{str(b): batch_id for b in touched}}
+        result_map = {k: v for k, v in marker["result"].items() if int(k) not in touched}
+        result_map.update({str(b): batch_id for b in written})
+        record = json.dumps({"version": batch_id, "candidates": cand_map, "result": result_map})
+        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
+            f"{self._commits}/v={batch_id}"
+        )
+
+    # -- the streaming query -----------------------------------------------------
     def start(
         self,
         source: DataFrame,
@@ -116,7 +149,10 @@ class LatestMatchingTable:
         processing_time: str | None = None,
     ) -> StreamingQuery:
         writer = source.writeStream.foreachBatch(self.merge_batch).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=processing_time or "1 minute")
         return writer.start()
 
 
