@@ -73,3 +73,19 @@ def test_shuffled_arrival_and_restart_match_batch(spark, sf_odd, scratch):
     write_files(spark, rows[half:], source, 3, 3)
     second = run_stream(spark, source, state, ckpt)
     assert sorted(map(tuple, second.result().collect()), key=repr) == batch_answer(spark.createDataFrame(rows, TRANSACTIONS))
+
+
+def test_batch_rewrites_only_touched_buckets(spark, sf_small, scratch):
+    rows = read_table(spark, sf_small, "transactions")
+    table = LatestMatchingTable(spark, os.path.join(scratch, "state"), predicate, buckets=8)
+    table.merge_batch(rows, 0)
+    first = table._marker()
+    assert set(first["candidates"].values()) == {0} and len(first["candidates"]) == 8
+    # A made-up late row for one existing e-mail.
+    email = rows.filter(F.col("email_address").isNotNull()).first().email_address
+    late = spark.createDataFrame([(1, email, dt.date(1950, 1, 1), "CA", "1", dt.datetime(2030, 1, 1))], TRANSACTIONS)
+    table.merge_batch(late, 1)
+    second = table._marker()
+    changed = {b for b, v in second["candidates"].items() if v == 1}
+    assert len(changed) == 1
+    assert sorted(map(tuple, table.result().collect()), key=repr) == batch_answer(rows.unionByName(late))
