@@ -332,3 +332,65 @@ def request_lookup(spark: SparkSession, data_dir: str, request_uuid: str) -> Dat
     keys = spark.createDataFrame([(request_uuid,)], "request_uuid string")
     return P.requests_by_uuid(requests, keys).select("id", "request_name", "overall_status", "criteria_type", "channel")
 
+
+
+# -- SQL statements of the specification reports ----------------------------------
+
+_ITEMS_SQL = (
+    "list_filter(list_transform(string_split(coalesce({col}, ''), ','), lambda x: upper(trim(x))), lambda x: x <> '')"
+)
+_CHANNEL_ITEMS_SQL = (
+    "SELECT *, list_filter(raw_items, lambda x, i: list_position(raw_items, x) = i) AS items "
+    f"FROM (SELECT *, {_ITEMS_SQL.format(col='channel')} AS raw_items, "
+    f"{_ITEMS_SQL.format(col='criteria_value')} AS state_items, trim(request_type) = 'Doordash' AS merged FROM requests)"
+)
+
+REQUEST_CHANNELS_SQL = (
+    "SELECT id, CASE WHEN list_contains(items, 'ALL') THEN CASE WHEN merged "
+    "THEN ['GREEN', 'BLUE', 'ARCAMAX', 'ORANGE', 'APPTNESS'] ELSE ['GREEN', 'BLUE', 'ARCAMAX', 'ORANGE'] END "
+    "ELSE list_filter(items, lambda x: x IN ('GREEN', 'BLUE', 'ARCAMAX', 'ORANGE') OR (x = 'APPTNESS' AND merged)) "
+    f"END AS channels FROM ({_CHANNEL_ITEMS_SQL})"
+)
+
+NORMALIZE_REQUESTS_SQL = (
+    "SELECT id, trim(request_name) AS request_name, CASE WHEN merged THEN 'Doordash' ELSE trim(client_name) END "
+    "AS client_name, ct AS criteria_type, CASE WHEN merged THEN 'include' ELSE lower(trim(comp_type)) END AS comp_type, "
+    "CASE WHEN merged THEN 'ALL' ELSE array_to_string(items, ',') END AS channel, "
+    "CASE WHEN ct = 'age' THEN trim(criteria_value) WHEN ct = 'state' THEN array_to_string(state_items, ',') END "
+    "AS criteria_value FROM (SELECT *, CASE WHEN merged THEN 'zips' ELSE lower(trim(criteria_type)) END AS ct "
+    f"FROM ({_CHANNEL_ITEMS_SQL}))"
+)
+
+VALIDATE_REQUESTS_SQL = (
+    "WITH f AS (SELECT lower(upper(trim(request_name))) AS k, min(id) AS first_id FROM requests GROUP BY 1), "
+    "b AS (SELECT q.*, f.first_id, trim(q.request_name) AS nm, trim(q.request_type) AS rt, "
+    "lower(trim(q.criteria_type)) AS ct0, CASE WHEN merged THEN 'zips' ELSE lower(trim(q.criteria_type)) END AS ct, "
+    "CASE WHEN merged THEN 'include' ELSE lower(trim(q.comp_type)) END AS cp, "
+    "CASE WHEN merged THEN ['ALL'] ELSE items END AS chs "
+    f"FROM ({_CHANNEL_ITEMS_SQL}) q LEFT JOIN f ON lower(upper(trim(q.request_name))) = f.k) "
+    "SELECT id, CASE WHEN nm IS NULL OR nm = '' THEN 'name_required' WHEN first_id < id THEN 'name_taken' "
+    "WHEN rt IS NULL OR rt NOT IN ('Suppression', 'Mailing', 'Doordash') THEN 'bad_type' "
+    "WHEN ct0 IS NULL OR ct0 NOT IN ('age', 'state', 'zips') THEN 'bad_criteria' "
+    "WHEN NOT coalesce(CASE WHEN ct = 'age' THEN cp IN ('greater', 'less') ELSE cp IN ('include', 'exclude') END, false) "
+    "THEN 'bad_comparison' WHEN len(chs) = 0 THEN 'no_channel' "
+    "WHEN len(list_filter(chs, lambda x: x NOT IN ('ALL', 'GREEN', 'BLUE', 'ORANGE', 'ARCAMAX', 'APPTNESS'))) > 0 "
+    "THEN 'bad_channel' WHEN CASE WHEN ct = 'age' THEN NOT coalesce(regexp_full_match(trim(criteria_value), '[0-9]+'), false) "
+    "WHEN ct = 'state' THEN len(state_items) = 0 ELSE false END THEN 'bad_value' "
+    "WHEN ct = 'zips' AND (zip_file_path IS NULL OR trim(zip_file_path) = '') THEN 'no_zip_file' END AS error FROM b"
+)
+
+_SAFE_SQL = "regexp_replace({col}, '[^\\p{{L}}\\p{{N}}_-]', '_', 'g')"
+REQUEST_OUTPUT_NAMES_SQL = (
+    "SELECT id, ch AS channel, "
+    f"{_SAFE_SQL.format(col='client_name')} || '_' || request_type || '_' || ch || '_20260601.csv' AS file_name, "
+    f"request_type || '/20260601/' || {_SAFE_SQL.format(col='request_name')} || '/' || ch || '_FINAL' AS final_path, "
+    f"request_type || '/20260601/' || {_SAFE_SQL.format(col='request_name')} || '/' || ch || '_COMPLETE' AS complete_path "
+    f"FROM (SELECT r.*, unnest(c.channels) AS ch FROM requests r JOIN ({REQUEST_CHANNELS_SQL}) c ON c.id = r.id)"
+)
+
+REQUEST_INTAKE_SQL = (
+    f"SELECT v.id, k.ch AS channel, CASE WHEN list_contains(c.channels, k.ch) THEN NULL ELSE 'NOT_SELECTED' END "
+    f"AS initial_status, 'inprogress' AS overall_status FROM ({VALIDATE_REQUESTS_SQL}) v "
+    f"JOIN ({REQUEST_CHANNELS_SQL}) c ON c.id = v.id "
+    "CROSS JOIN (VALUES ('GREEN'), ('BLUE'), ('ARCAMAX'), ('ORANGE'), ('APPTNESS')) k(ch) WHERE v.error IS NULL"
+)

@@ -28,6 +28,11 @@ CASES = [
     (J.status_percentages, J.STATUS_PERCENTAGES_SQL),
     (J.dashboard_report, J.DASHBOARD_REPORT_SQL),
     (J.recent_requests, J.RECENT_REQUESTS_SQL),
+    (J.request_channels, J.REQUEST_CHANNELS_SQL),
+    (J.normalize_requests, J.NORMALIZE_REQUESTS_SQL),
+    (J.validate_requests, J.VALIDATE_REQUESTS_SQL),
+    (J.request_output_names, J.REQUEST_OUTPUT_NAMES_SQL),
+    (J.request_intake, J.REQUEST_INTAKE_SQL),
 ]
 
 
