@@ -39,7 +39,8 @@ BIRTH_DATE_SQL = (
 )
 
 
-def _zips(tables: Tables) -> ZipList:
+def uploaded_zip_list(tables: Tables) -> ZipList:
+    """The data folder's uploaded ZIP list, cleaned, cached and size-checked (empty is an error)."""
     return ZipList.load(tables.zip_list)
 
 
@@ -97,7 +98,7 @@ BLUE_STATE_EXCLUDE_FINAL_SQL = (
 def green_zip_include_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """GREEN extract for stored ZIPs in the uploaded list."""
     tables = Tables(spark, data_dir)
-    return channel_complete(tables, "GREEN", Criterion.zip_in(_zips(tables)))
+    return channel_complete(tables, "GREEN", Criterion.zip_in(uploaded_zip_list(tables)))
 
 
 GREEN_ZIP_INCLUDE_COMPLETE_SQL = (
@@ -109,7 +110,7 @@ GREEN_ZIP_INCLUDE_COMPLETE_SQL = (
 def blue_zip_exclude_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """BLUE extract for stored ZIPs not in the uploaded list."""
     tables = Tables(spark, data_dir)
-    return channel_complete(tables, "BLUE", Criterion.zip_not_in(_zips(tables)))
+    return channel_complete(tables, "BLUE", Criterion.zip_not_in(uploaded_zip_list(tables)))
 
 
 BLUE_ZIP_EXCLUDE_COMPLETE_SQL = (
@@ -151,7 +152,7 @@ SUBSCRIBER_STATE_EXCLUDE_COMPLETE_SQL = (
 def subscriber_zip_include_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ARCAMAX e-mails whose stored ZIP is in the uploaded list."""
     tables = Tables(spark, data_dir)
-    return distinct_emails(channel_complete(tables, "ARCAMAX", Criterion.zip_in(_zips(tables))))
+    return distinct_emails(channel_complete(tables, "ARCAMAX", Criterion.zip_in(uploaded_zip_list(tables))))
 
 
 SUBSCRIBER_ZIP_INCLUDE_FINAL_SQL = f"SELECT DISTINCT email FROM subscribers WHERE zip IN ({CLEAN_ZIPS_SQL})"
@@ -160,7 +161,7 @@ SUBSCRIBER_ZIP_INCLUDE_FINAL_SQL = f"SELECT DISTINCT email FROM subscribers WHER
 def app_zip_include_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """APPTNESS extract for stored ZIPs in the uploaded list."""
     tables = Tables(spark, data_dir)
-    return channel_complete(tables, "APPTNESS", Criterion.zip_in(_zips(tables)))
+    return channel_complete(tables, "APPTNESS", Criterion.zip_in(uploaded_zip_list(tables)))
 
 
 APP_ZIP_INCLUDE_COMPLETE_SQL = (
@@ -171,7 +172,7 @@ APP_ZIP_INCLUDE_COMPLETE_SQL = (
 def app_zip_exclude_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """APPTNESS extract for stored ZIPs not in the uploaded list."""
     tables = Tables(spark, data_dir)
-    return channel_complete(tables, "APPTNESS", Criterion.zip_not_in(_zips(tables)))
+    return channel_complete(tables, "APPTNESS", Criterion.zip_not_in(uploaded_zip_list(tables)))
 
 
 APP_ZIP_EXCLUDE_COMPLETE_SQL = (
@@ -190,7 +191,7 @@ SUBSCRIBER_BIRTHDAYS_SQL = f"SELECT email, birthday, {BIRTH_DATE_SQL} AS birth_d
 
 def zip_list_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded ZIP list as the set of codes requests compare against; empty is an error."""
-    return _zips(Tables(spark, data_dir)).df
+    return uploaded_zip_list(Tables(spark, data_dir)).df
 
 
 ZIP_LIST_CLEAN_SQL = CLEAN_ZIPS_SQL
@@ -207,7 +208,7 @@ def orange_latest_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_matching(txn, lambda df: df.filter(criterion.birth_date_predicate(F.col("dob"))))
 
 
-def _latest_sql(predicate: str) -> str:
+def latest_matching_sql(predicate: str) -> str:
     return (
         "WITH m AS (SELECT email_address, max(created_at) AS latest_at FROM transactions "
         f"WHERE email_address IS NOT NULL AND created_at IS NOT NULL AND ({predicate}) GROUP BY email_address) "
@@ -216,9 +217,9 @@ def _latest_sql(predicate: str) -> str:
     )
 
 
-def _orange_complete_sql(predicate: str, condition: str) -> str:
+def transaction_extract_sql(predicate: str, condition: str) -> str:
     return (
-        f"WITH l AS ({_latest_sql(predicate)}) "
+        f"WITH l AS ({latest_matching_sql(predicate)}) "
         f"SELECT l.email_address AS email, {condition} AS condition_field, f.account_name "
         "FROM l JOIN feed_accounts f ON l.feed_id = f.feedid "
         "JOIN email_profiles p ON l.email_address = p.email_address "
@@ -226,7 +227,7 @@ def _orange_complete_sql(predicate: str, condition: str) -> str:
     )
 
 
-ORANGE_LATEST_MATCHING_SQL = _latest_sql("dob <= DATE '1976-06-01'")
+ORANGE_LATEST_MATCHING_SQL = latest_matching_sql("dob <= DATE '1976-06-01'")
 
 
 def orange_age_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +235,7 @@ def orange_age_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_complete(Tables(spark, data_dir), "ORANGE", _orange_by_dob(50))
 
 
-ORANGE_AGE_COMPLETE_SQL = _orange_complete_sql("dob <= DATE '1976-06-01'", "strftime(l.dob, '%Y-%m-%d')")
+ORANGE_AGE_COMPLETE_SQL = transaction_extract_sql("dob <= DATE '1976-06-01'", "strftime(l.dob, '%Y-%m-%d')")
 
 
 def orange_state_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,16 +243,16 @@ def orange_state_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_complete(Tables(spark, data_dir), "ORANGE", Criterion.state_in("CA"))
 
 
-ORANGE_STATE_COMPLETE_SQL = _orange_complete_sql("state = 'CA'", "l.state")
+ORANGE_STATE_COMPLETE_SQL = transaction_extract_sql("state = 'CA'", "l.state")
 
 
 def orange_zip_exclude_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """ORANGE extract at each person's latest transaction with a ZIP outside the uploaded list."""
     tables = Tables(spark, data_dir)
-    return channel_complete(tables, "ORANGE", Criterion.zip_not_in(_zips(tables)))
+    return channel_complete(tables, "ORANGE", Criterion.zip_not_in(uploaded_zip_list(tables)))
 
 
-ORANGE_ZIP_EXCLUDE_COMPLETE_SQL = _orange_complete_sql(
+ORANGE_ZIP_EXCLUDE_COMPLETE_SQL = transaction_extract_sql(
     f"zip IS NOT NULL AND zip NOT IN ({CLEAN_ZIPS_SQL})", "l.zip"
 )
 

@@ -12,8 +12,8 @@ from sendlist.jobs.audiences import (
     CLEAN_ZIPS_SQL,
     ORANGE_AGE_COMPLETE_SQL,
     PROFILE_JOIN,
-    _orange_complete_sql,
-    _zips,
+    transaction_extract_sql,
+    uploaded_zip_list,
 )
 from sendlist.operators.criteria import Criterion
 from sendlist.operators.lists import (
@@ -80,7 +80,7 @@ CLEAN_FEED_ACCOUNTS_SQL = (
 
 
 def _zip_include_channels(tables: Tables, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    criterion = Criterion.zip_in(_zips(tables))
+    criterion = Criterion.zip_in(uploaded_zip_list(tables))
     return {name: channel_complete(tables, name, criterion) for name in names}
 
 
@@ -144,7 +144,7 @@ def zip_request_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_overlap(_zip_include_channels(Tables(spark, data_dir), OVERLAP_CHANNELS))
 
 
-_ORANGE_ZIP_IN_SQL = _orange_complete_sql(f"zip {_ZIP_IN}", "l.zip")
+_ORANGE_ZIP_IN_SQL = transaction_extract_sql(f"zip {_ZIP_IN}", "l.zip")
 ZIP_REQUEST_OVERLAP_SQL = (
     "WITH t AS ("
     f"SELECT email, 'GREEN' AS ch FROM ({ZIP_CHANNEL_EMAILS_SQL['GREEN']}) "

@@ -15,15 +15,15 @@ DATE = T.DateType()
 TS = T.TimestampNTZType()
 
 
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+def struct_of(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-PROFILE = _struct(("email", STR), ("md5hash", STR))
-DEMOGRAPHICS = _struct(("email_md5", STR), ("age", INT), ("state", STR), ("zip", STR))
-SUBSCRIBERS = _struct(("email", STR), ("birthday", STR), ("state", STR), ("zip", STR))
-APP_USERS = _struct(("email", STR), ("zip", STR))
-TRANSACTIONS = _struct(
+PROFILE = struct_of(("email", STR), ("md5hash", STR))
+DEMOGRAPHICS = struct_of(("email_md5", STR), ("age", INT), ("state", STR), ("zip", STR))
+SUBSCRIBERS = struct_of(("email", STR), ("birthday", STR), ("state", STR), ("zip", STR))
+APP_USERS = struct_of(("email", STR), ("zip", STR))
+TRANSACTIONS = struct_of(
     ("feed_id", LONG),
     ("email_address", STR),
     ("dob", DATE),
@@ -31,11 +31,11 @@ TRANSACTIONS = _struct(
     ("zip", STR),
     ("created_at", TS),
 )
-FEED_ACCOUNTS = _struct(("feedid", LONG), ("account_name", STR))
-EMAIL_PROFILES = _struct(("email_address", STR))
-RESPONDERS = _struct(("email", STR))
-ZIP_LIST = _struct(("zip_code", STR))
-USERS = _struct(("id", LONG), ("username", STR), ("created_at", TS))
+FEED_ACCOUNTS = struct_of(("feedid", LONG), ("account_name", STR))
+EMAIL_PROFILES = struct_of(("email_address", STR))
+RESPONDERS = struct_of(("email", STR))
+ZIP_LIST = struct_of(("zip_code", STR))
+USERS = struct_of(("id", LONG), ("username", STR), ("created_at", TS))
 
 # The five channels in their fixed order; each owns six ledger columns.
 CHANNELS = ("GREEN", "BLUE", "ARCAMAX", "ORANGE", "APPTNESS")
@@ -48,7 +48,7 @@ CHANNEL_FIELDS = (
     ("filesize", LONG),
 )
 
-REQUESTS = _struct(
+REQUESTS = struct_of(
     ("id", LONG),
     ("request_uuid", STR),
     ("request_name", STR),
@@ -78,7 +78,7 @@ REQUESTS = _struct(
 )
 
 # Long form of one channel's progress: one row per appended update.
-CHANNEL_RUNS = _struct(
+CHANNEL_RUNS = struct_of(
     ("request_id", LONG),
     ("channel", STR),
     ("seq", LONG),
@@ -90,7 +90,7 @@ CHANNEL_RUNS = _struct(
 )
 
 # One delivered file as listed in a request's manifest.
-MANIFEST_ENTRY = _struct(
+MANIFEST_ENTRY = struct_of(
     ("filename", STR),
     ("channel", STR),
     ("path", STR),

@@ -15,9 +15,9 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sendlist.schemas import CHANNEL_RUNS, LONG, STR, _struct
+from sendlist.schemas import CHANNEL_RUNS, LONG, STR, struct_of
 
-REQUEST_RUNS = _struct(
+REQUEST_RUNS = struct_of(
     ("request_id", LONG),
     ("seq", LONG),
     ("overall_status", STR),
