@@ -24,7 +24,7 @@ def test_cutoffs_use_365_25_day_years():
     assert cutoff_date(55, AS_OF) == dt.date(1971, 6, 2)
 
 
-def test_cutoff_column_matches_driver_value(spark):
+def test_cutoff_column_matches_python_value(spark):
     df = spark.createDataFrame([(n,) for n in (0, 1, 18, 30, 50, 55, 99, 120, 999)], "n int")
     got = {r.n: r.c for r in df.select("n", dob_cutoff(F.col("n"), F.lit(AS_OF)).alias("c")).collect()}
     assert got == {n: cutoff_date(n, AS_OF) for n in got}
