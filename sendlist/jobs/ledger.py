@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sendlist.jobs.locations import ledger_store
 from sendlist.plans import ledger as P
 from sendlist.schemas import CHANNELS
+from sendlist.sources.ledger import next_seq
 from sendlist.sources.tables import Tables
 
 AS_OF = dt.date(2026, 6, 1)
@@ -128,9 +130,26 @@ DOB_CUTOFFS_SQL = (
 
 
 def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Initial channel rows of every request that passes validation."""
-    rows, _ = P.register_requests(_requests(spark, data_dir))
-    return rows
+    """Validate, normalise and register every request; returns the registered channel rows.
+
+    Validation runs once and is staged; from it the intake writes the
+    quarantined requests with their first error, the normalised
+    specifications of the valid ones and their initial channel rows, then
+    appends those rows and an 'inprogress' record per request to the ledger.
+    """
+    requests = _requests(spark, data_dir)
+    store = ledger_store(spark)
+    folder = f"{store.root}/intake/run-{next_seq()}"
+    requests.join(P.validate_requests(requests), "id").write.parquet(f"{folder}/checked")
+    checked = spark.read.parquet(f"{folder}/checked")
+    valid = checked.filter(F.col("error").isNull())
+    checked.filter(F.col("error").isNotNull()).select("id", "request_name", "error").write.parquet(f"{folder}/quarantine")
+    P.normalize_requests(valid).write.parquet(f"{folder}/specs")
+    P.initial_channel_rows(valid).write.parquet(f"{folder}/registered")
+    registered = spark.read.parquet(f"{folder}/registered")
+    store.append_channels(registered.select(F.col("id").alias("request_id"), "channel", F.col("initial_status").alias("status")))
+    store.append_requests(valid.select(F.col("id").alias("request_id"), F.lit("inprogress").alias("overall_status")))
+    return registered
 
 
 # -- statuses -----------------------------------------------------------------

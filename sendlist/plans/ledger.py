@@ -200,34 +200,28 @@ def dob_cutoffs(requests: DataFrame, as_of: dt.date) -> DataFrame:
     return requests.filter(ok).select("id", n.alias("n"), dob_cutoff(n, F.lit(as_of)).alias("cutoff"))
 
 
-def register_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split requests into (registered channel rows, quarantined requests with their error).
+def initial_channel_rows(valid: DataFrame) -> DataFrame:
+    """(id, channel, initial_status, overall_status): five rows per request about to be registered.
 
-    Registered rows: five per valid request, ``initial_status`` NULL for the
-    channels it runs and NOT_SELECTED for the others, ``overall_status``
-    'inprogress'.
+    ``initial_status`` is NULL for the channels the request runs and
+    NOT_SELECTED for the others; ``overall_status`` is 'inprogress'.
     """
+    runs = resolve_channels(F.col("channel"), F.col("request_type"))
+    entries = [
+        F.struct(
+            F.lit(c).alias("channel"),
+            F.when(F.array_contains(runs, F.lit(c)), F.lit(None).cast("string")).otherwise(F.lit(NOT_SELECTED)).alias("initial_status"),
+        )
+        for c in CHANNELS
+    ]
+    return valid.select("id", F.inline(F.array(*entries))).withColumn("overall_status", F.lit("inprogress"))
+
+
+def register_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split requests into (registered channel rows, quarantined requests with their first error)."""
     checked = requests.join(validate_requests(requests), "id", "inner")
-    valid = checked.filter(F.col("error").isNull())
     quarantined = checked.filter(F.col("error").isNotNull()).select("id", "request_name", "error")
-    runs = resolve_channels(F.col("channel"), F.col("request_type"))
-    rows = valid.select(
-        "id",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("channel"),
-                        F.when(F.array_contains(runs, F.lit(c)), F.lit(None).cast("string"))
-                        .otherwise(F.lit(NOT_SELECTED))
-                        .alias("initial_status"),
-                    )
-                    for c in CHANNELS
-                ]
-            )
-        ),
-    ).withColumn("overall_status", F.lit("inprogress"))
-    return rows, quarantined
+    return initial_channel_rows(checked.filter(F.col("error").isNull())), quarantined
 
 
 def output_names(requests: DataFrame, run_date: dt.date) -> DataFrame:

@@ -65,6 +65,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or local
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder the cluster names in ``spark.checkpoint.dir`` (or this session's checkpoint folder)."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (named or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A fixed, named folder under the shared root, the same for every run."""
+    return f"{shared_root(spark)}/sendlist/{name}"
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's files."""
     root = ensure_checkpoint_dir(spark).rstrip("/")

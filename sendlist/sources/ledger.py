@@ -14,6 +14,7 @@ import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sendlist.schemas import CHANNEL_RUNS, LONG, STR, struct_of
 
@@ -40,6 +41,19 @@ def next_seq() -> int:
         return _last_seq[0]
 
 
+def _conform(df: DataFrame, schema) -> DataFrame:
+    """Columns of ``schema`` in order: present ones cast, missing ones NULL, ``seq`` stamped when absent."""
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif f.name == "seq":
+            cols.append(F.lit(next_seq()).alias("seq"))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 class LedgerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -71,9 +85,17 @@ class LedgerStore:
         self._append(self.spark.createDataFrame(data, REQUEST_RUNS), self.request_path)
 
     @staticmethod
-    def _append(df: DataFrame, table: str) -> None:
+    def _append(df: DataFrame, table: str, coalesce: bool = True) -> None:
         """Each append is its own folder, so concurrent writers never share a commit area."""
-        df.coalesce(1).write.mode("error").parquet(f"{table}/update-{next_seq()}")
+        (df.coalesce(1) if coalesce else df).write.mode("error").parquet(f"{table}/update-{next_seq()}")
+
+    def append_channels(self, updates: DataFrame) -> None:
+        """Append a DataFrame of channel updates (any subset of the columns; ``seq`` defaults to now)."""
+        self._append(_conform(updates, CHANNEL_RUNS), self.channel_path, coalesce=False)
+
+    def append_requests(self, updates: DataFrame) -> None:
+        """Append a DataFrame of request updates (any subset of the columns; ``seq`` defaults to now)."""
+        self._append(_conform(updates, REQUEST_RUNS), self.request_path, coalesce=False)
 
     def channel_runs(self) -> DataFrame:
         return self.spark.read.schema(CHANNEL_RUNS).option("recursiveFileLookup", True).parquet(self.channel_path)

@@ -102,3 +102,20 @@ def test_ledger_request_routes_by_type(spark, sf_small, roots):
     assert R.run_ledger_request(spark, sf_small, merged).columns == ["output", "rows", "status"]
     other = next(i for i, (t, c) in sorted(kinds.items()) if t != "Doordash" and c == "state")
     assert R.run_ledger_request(spark, sf_small, other).columns[0] == "channel"
+
+
+def test_intake_quarantines_stores_specs_and_appends_to_ledger(spark, sf_odd, roots):
+    from sendlist.jobs.ledger import request_intake
+    from sendlist.plans.ledger import validate_requests
+
+    _, ledger_root = roots
+    registered = request_intake(spark, sf_odd)
+    errors = validate_requests(Tables(spark, sf_odd).requests)
+    valid = errors.filter("error IS NULL").count()
+    assert registered.count() == 5 * valid
+    (run,) = glob.glob(os.path.join(ledger_root, "intake", "run-*"))
+    assert spark.read.parquet(os.path.join(run, "quarantine")).count() == errors.filter("error IS NOT NULL").count()
+    assert spark.read.parquet(os.path.join(run, "specs")).count() == valid
+    store = LedgerStore(spark, ledger_root)
+    assert store.channel_runs().count() == 5 * valid
+    assert store.request_runs().filter("overall_status = 'inprogress'").count() == valid
