@@ -167,3 +167,12 @@ def test_name_probe(spark, probe, taken):
     reqs = requests_df(spark, [{}, {}])
     probes = spark.createDataFrame([(probe,)], "probe string")
     assert L.request_name_taken(probes, reqs).first().taken is taken
+
+
+def test_manifest_summary_lines(spark):
+    entries = spark.createDataFrame(
+        [(1, 0, "a_GREEN.csv", "GREEN", "/p", 1536), (1, 1, "merged.csv", None, "/m", None)],
+        "id long, position int, filename string, channel string, path string, row_count long",
+    )
+    lines = sorted(r.line for r in M.manifest_summary(entries).collect())
+    assert lines == ["[GREEN] a_GREEN.csv - rows: 1,536, size: 1.5 KB", "merged.csv - rows: 0, size: 0 B"]
