@@ -71,7 +71,7 @@ def request_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = Tables(spark, data_dir).requests
     ran = requests.filter(F.col("started_at").isNotNull() & F.col("finished_at").isNotNull())
-    seconds = (F.unix_micros(F.col("finished_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))) / 1e6
+    seconds = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at")) / 1e6
     quantiles = F.percentile_approx(seconds, [0.5, 0.9], PERCENTILE_ACCURACY)
     return (
         ran.groupBy("request_type", "overall_status")

@@ -44,7 +44,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sendlist.operators.latest import EMAIL, TIME, latest_matching
 from sendlist.schemas import TRANSACTIONS
-from sendlist.session import list_dirs, path_exists
+from sendlist.session import list_dirs
 
 DEFAULT_BUCKETS = 16
 _EMPTY_MARKER = {"version": None, "candidates": {}, "result": {}}
@@ -75,15 +75,15 @@ class LatestMatchingTable:
         return f"{self.state_dir}/_commits"
 
     def _marker(self, before: int | None = None) -> dict:
-        """The newest commit marker (below ``before`` if given); empty before the first batch."""
-        if not path_exists(self.spark, self._commits):
+        """The newest commit marker (below ``before`` if given); empty before the first batch.
+
+        Marker folders are listed by name and only the newest one is read.
+        """
+        versions = [int(n.split("=", 1)[1]) for n in list_dirs(self.spark, self._commits) if n.startswith("v=")]
+        versions = [v for v in versions if before is None or v < before]
+        if not versions:
             return dict(_EMPTY_MARKER)
-        marks = self.spark.read.option("recursiveFileLookup", True).text(self._commits)
-        version = F.get_json_object("value", "$.version").cast("long")
-        if before is not None:
-            marks = marks.filter(version < F.lit(before))
-        newest = marks.orderBy(version.desc()).select("value").first()
-        return dict(_EMPTY_MARKER) if newest is None else json.loads(newest["value"])
+        return json.loads(self.spark.read.text(f"{self._commits}/v={max(versions)}").first()["value"])
 
     def _read(self, kind: str, placement: dict, buckets: list[int] | None = None) -> DataFrame:
         chosen = sorted(int(b) for b in placement) if buckets is None else [b for b in buckets if str(b) in placement]
