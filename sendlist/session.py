@@ -91,13 +91,6 @@ def local_path(path: str) -> str | None:
     return os.path.abspath(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the file system that holds it (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders directly under ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
