@@ -82,27 +82,54 @@ def scope_requests(owned: DataFrame, user: str | None, privileged: tuple[str, ..
     return owned.filter(F.lower(F.col("username")) == F.lit(user.lower()))
 
 
-def search_requests(requests: DataFrame, text: str = "", status: str = "") -> DataFrame:
-    """Requests passing the list view's free-text and status-word tests (empty tests always pass)."""
-    cond = F.lit(True)
-    if text:
-        hay = F.lower(
-            F.concat_ws(
-                " ",
-                *[F.coalesce(F.col(c), F.lit("")) for c in ("request_name", "client_name", "request_type", "criteria_type", "overall_status")],
-            )
+def search_requests(
+    requests: DataFrame,
+    text: str = "",
+    status: str = "",
+    request_type: str = "",
+    criteria: str = "",
+    channel: str = "",
+) -> DataFrame:
+    """Requests passing every non-empty test of the request list's search (tests are ANDed).
+
+    ``text``, ``request_type`` and ``criteria`` are case-insensitive
+    substrings of the joined name, client, type, criteria and status;
+    ``status`` also matches any channel status; ``channel`` matches the raw
+    channel string. Empty tests always pass.
+    """
+    hay = F.lower(
+        F.concat_ws(
+            " ",
+            *[F.coalesce(F.col(c), F.lit("")) for c in ("request_name", "client_name", "request_type", "criteria_type", "overall_status")],
         )
-        cond = cond & hay.contains(text.lower())
+    )
+    cond = F.lit(True)
+    for word in (text, request_type, criteria):
+        if word:
+            cond = cond & hay.contains(word.lower())
     if status:
-        word = F.lit(status.lower())
-        cols = ["overall_status", *[f"{c.lower()}_status" for c in CHANNELS]]
+        needle = F.lit(status.lower())
         hit = F.lit(False)
-        for c in cols:
-            hit = hit | F.coalesce(F.lower(F.col(c)).contains(word), F.lit(False))
+        for c in ["overall_status", *[f"{ch.lower()}_status" for ch in CHANNELS]]:
+            hit = hit | F.coalesce(F.lower(F.col(c)).contains(needle), F.lit(False))
         cond = cond & hit
+    if channel:
+        cond = cond & F.coalesce(F.lower(F.col("channel")).contains(channel.lower()), F.lit(False))
     return requests.filter(cond)
 
 
+def request_owned_by(probes: DataFrame, owned: DataFrame) -> DataFrame:
+    """(request_id, username, owned) per distinct probe: does this operator own this request.
+
+    ``owned`` is :func:`requests_with_owner`; names compare in lower case.
+    """
+    pairs = owned.select(F.col("id").alias("request_id"), F.lower(F.col("username")).alias("_user")).distinct()
+    marked = pairs.withColumn("_hit", F.lit(True))
+    keyed = probes.select("request_id", "username").distinct().withColumn("_user", F.lower(F.col("username")))
+    joined = keyed.join(marked, ["request_id", "_user"], "left")
+    return joined.select("request_id", "username", F.coalesce(F.col("_hit"), F.lit(False)).alias("owned"))
+
+
 # -- request specifications ---------------------------------------------------
 
 
@@ -277,6 +304,25 @@ def channel_status_rows(requests: DataFrame) -> DataFrame:
     )
 
 
+def overall_from_runs(current: DataFrame) -> DataFrame:
+    """(request_id, status) from current channel statuses in long form (see :func:`current_status`).
+
+    Same rule as :func:`overall_status`: any failed channel fails the
+    request, an unfinished selected channel keeps it in progress, no data is
+    not a failure. One grouped aggregation per request.
+    """
+    chosen = current.filter(selected(F.col("status")))
+    return chosen.groupBy("request_id").agg(
+        F.when(F.bool_or(F.coalesce(F.col("status") == F.lit(FAILED_STATUS), F.lit(False))), F.lit("failed"))
+        .when(
+            F.bool_or(F.col("status").isNull() | ~F.coalesce(F.col("status").isin(COMPLETED_STATUS, NO_DATA_STATUS), F.lit(False))),
+            F.lit("inprogress"),
+        )
+        .otherwise(F.lit("completed"))
+        .alias("status")
+    )
+
+
 def artifact_status(requests: DataFrame) -> DataFrame:
     """(id, artifact, status) for the merged e-mail and hash lists of merged requests."""
     merged = requests.filter(F.col("request_type") == F.lit(MERGED_REQUEST_TYPE))

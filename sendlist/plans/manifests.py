@@ -128,6 +128,12 @@ def latest_manifest(spark, folder: str, key_pattern: str = r"request_id=([0-9]+)
     return newest.select("request_id", F.col("_n.path").alias("path"), F.col("_n.modified_at").alias("modified_at"))
 
 
+def read_manifests(spark, folder: str) -> DataFrame:
+    """Manifest entries written by :func:`write_manifests`; unreadable lines are skipped, a missing folder is an error."""
+    schema = T.StructType([*MANIFEST_ENTRY.fields, T.StructField("position", T.IntegerType()), T.StructField("request_id", T.LongType())])
+    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(folder)
+
+
 def write_manifests(manifests: DataFrame, folder: str, key: str = "id") -> None:
     """Write each request's manifest entries as JSON under ``folder/request_id=<id>/``."""
     entries = decode_manifests(manifests, key=key).withColumnRenamed(key, "request_id")

@@ -176,3 +176,51 @@ def test_manifest_summary_lines(spark):
     )
     lines = sorted(r.line for r in M.manifest_summary(entries).collect())
     assert lines == ["[GREEN] a_GREEN.csv - rows: 1,536, size: 1.5 KB", "merged.csv - rows: 0, size: 0 B"]
+
+
+def test_search_filters_combine(spark):
+    rows = [
+        {"request_name": "Spring promo", "client_name": "Northwind", "overall_status": "failed", "channel": "GREEN,BLUE"},
+        {"request_name": "Summer", "client_name": "Northwind", "overall_status": "completed", "green_status": "Failed", "channel": "ORANGE"},
+        {"request_name": "Fall", "client_name": "Acme", "overall_status": "failed", "channel": "blue"},
+    ]
+    reqs = requests_df(spark, rows)
+    def ids(df):
+        return sorted(r.id for r in df.collect())
+
+    assert ids(L.search_requests(reqs, text="northwind", status="FAIL")) == [1, 2]
+    assert ids(L.search_requests(reqs, channel="blue")) == [1, 3]
+    assert ids(L.search_requests(reqs, request_type="mailing", criteria="AGE")) == [1, 2, 3]
+    assert ids(L.search_requests(reqs)) == [1, 2, 3]
+
+
+def test_ownership_probe(spark):
+    users = spark.createDataFrame([(1, "Kim", dt.datetime(2025, 1, 1)), (2, "lee", dt.datetime(2025, 1, 1))], USERS)
+    owned = L.requests_with_owner(requests_df(spark, [{"created_by": 1}, {"created_by": 2}]), users)
+    probes = spark.createDataFrame([(1, "kim"), (1, "lee"), (3, "kim"), (1, "kim")], "request_id long, username string")
+    got = {(r.request_id, r.username): r.owned for r in L.request_owned_by(probes, owned).collect()}
+    assert got == {(1, "kim"): True, (1, "lee"): False, (3, "kim"): False}
+
+
+def test_overall_from_runs_matches_wide_rule(spark):
+    rows = [
+        {"green_status": "Completed", "blue_status": "Failed", "arcamax_status": "NOT_SELECTED", "orange_status": "NOT_SELECTED", "apptness_status": "NOT_SELECTED"},
+        {"green_status": "Completed", "blue_status": "No Data Retrieved", "arcamax_status": "NOT_SELECTED", "orange_status": "NOT_SELECTED", "apptness_status": "NOT_SELECTED"},
+        {"green_status": None, "blue_status": "Completed", "arcamax_status": "NOT_SELECTED", "orange_status": "NOT_SELECTED", "apptness_status": "NOT_SELECTED"},
+    ]
+    reqs = requests_df(spark, rows)
+    long = L.channel_long(reqs, ("status",)).withColumnRenamed("id", "request_id")
+    wide = {r.id: r.status for r in L.overall_status(reqs).collect()}
+    assert {r.request_id: r.status for r in L.overall_from_runs(long).collect()} == wide
+
+
+def test_manifest_files_round_trip(spark, scratch):
+    import os
+
+    reqs = requests_df(spark, [{"green_filename": "g.csv", "green_filepath": "/g", "green_filesize": 4}, {}])
+    folder = os.path.join(scratch, "manifests")
+    M.write_manifests(M.encode_manifests(reqs), folder)
+    with open(os.path.join(folder, "request_id=1", "part-broken.json"), "w") as fh:
+        fh.write("{not json\n")  # made up: a damaged manifest line
+    rows = [(r.request_id, r.filename, r.channel, r.path, r.row_count) for r in M.read_manifests(spark, folder).collect()]
+    assert rows == [(1, "g.csv", "GREEN", "/g", 4)]
