@@ -97,3 +97,31 @@ def test_latest_matching_equals_brute_force(spark, rows):
     df = spark.createDataFrame(rows, TRANSACTIONS)
     got = latest_matching(df, lambda d: d.filter(F.col("dob") <= F.lit(CUTOFF)))
     assert bag(got) == brute_force(rows)
+
+
+FEEDS = st.lists(st.tuples(st.integers(0, 3), st.sampled_from(["Acct A", " Acct A", "Acct B", None])), max_size=6)
+MEMBERS = st.lists(st.sampled_from(["a@x.test", "b@x.test", "B@x.test", " a@x.test"]), max_size=6)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, feeds=FEEDS, profiles=MEMBERS, responders=MEMBERS)
+def test_transaction_audience_equals_nested_joins(spark, rows, feeds, profiles, responders):
+    from sendlist.plans.channels import transaction_audience
+
+    got = transaction_audience(
+        spark.createDataFrame(rows, TRANSACTIONS),
+        spark.createDataFrame(feeds, "feedid long, account_name string"),
+        spark.createDataFrame([(p,) for p in profiles], "email_address string"),
+        spark.createDataFrame([(r,) for r in responders], "email string"),
+        Criterion.age_at_least(50, dt.date(2026, 6, 1)),
+    )
+    want = Counter()
+    for r, n in brute_force(rows).items():
+        for feedid, account in feeds:
+            if feedid != r[0]:
+                continue
+            copies = n * profiles.count(r[1]) * responders.count(r[1])
+            if copies:
+                dob = r[2].isoformat() if r[2] is not None else None
+                want[(r[1], dob, account)] += copies
+    assert bag(got) == want
