@@ -28,8 +28,9 @@ from sendlist.plans.channels import channel_complete
 from sendlist.sources.tables import Tables
 
 # Relative standard deviation of the HyperLogLog++ sketches behind audience
-# size estimates; 1% keeps each estimate well inside a 5% error budget.
-ESTIMATE_RSD = 0.01
+# size estimates: 1.5% gives 2^13 registers (about 1.15% standard error), so a
+# 5% error budget is more than four standard errors.
+ESTIMATE_RSD = 0.015
 
 
 def _orange_age_50(spark: SparkSession, data_dir: str) -> DataFrame:
