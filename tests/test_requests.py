@@ -51,9 +51,11 @@ def test_run_writes_deliverables_and_ledger(spark, sf_small, roots):
         assert glob.glob(os.path.join(folder, f"{channel}_FINAL", "*.csv.gz"))
     assert glob.glob(os.path.join(folder, "ORANGE_SUPPRESSION", "*.csv.gz"))
     runs = LedgerStore(spark, ledger_root).channel_runs()
-    done = {r.channel: r.row_count for r in runs.filter("status = 'Completed'").collect()}
-    assert done["GREEN"] == summary["GREEN"].final_rows
-    assert done["ORANGE"] == summary["ORANGE"].list_rows
+    done = {r.channel: r for r in runs.filter("status = 'Completed'").collect()}
+    assert done["GREEN"].row_count == summary["GREEN"].final_rows
+    assert done["ORANGE"].row_count == summary["ORANGE"].list_rows
+    on_disk = sum(os.path.getsize(p) for p in glob.glob(os.path.join(folder, "GREEN_*", "*")))
+    assert done["GREEN"].size_bytes == on_disk
 
 
 def test_no_data_channel_writes_no_files(spark, sf_small, scratch):
