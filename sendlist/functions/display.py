@@ -18,8 +18,10 @@ def format_size(v: Column) -> Column:
     """Size text in base 1024: 'N B', or one decimal and KB, MB or GB; NULL or 0 is '0 B'."""
 
     def scaled(power: int, unit: str) -> Column:
+        # Dividing by a power of two is exact in double precision, and bround
+        # rounds that exact value half to even before it is formatted.
         quotient = v.cast("double") / F.lit(float(KIB**power))
-        return F.format_string(f"%.1f {unit}", quotient)
+        return F.format_string(f"%.1f {unit}", F.bround(quotient, 1))
 
     return (
         F.when(v.isNull() | (v == 0), F.lit("0 B"))

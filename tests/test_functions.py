@@ -58,10 +58,14 @@ def test_percent_rounds_half_to_even(spark):
 
 
 def test_format_size(spark):
-    values = [None, 0, 512, 1023, 1024, 1536, 2097152, 1073741824, 5 * 1024**4]
+    values = [None, 0, 512, 1023, 1024, 1536, 2097152, 1073741824, 5 * 1024**4, 1280, 1792, 21760, 1310720, 1835008]
     df = spark.createDataFrame([(v,) for v in values], "v long")
     got = [r.s for r in df.select(format_size(F.col("v")).alias("s")).collect()]
-    assert got == ["0 B", "0 B", "512 B", "1023 B", "1.0 KB", "1.5 KB", "2.0 MB", "1.0 GB", "5120.0 GB"]
+    assert got == [
+        "0 B", "0 B", "512 B", "1023 B", "1.0 KB", "1.5 KB", "2.0 MB", "1.0 GB", "5120.0 GB",
+        # exact halves round to even
+        "1.2 KB", "1.8 KB", "21.2 KB", "1.2 MB", "1.8 MB",
+    ]
 
 
 def test_safe_name_keeps_unicode_letters_and_digits(spark):
