@@ -413,3 +413,20 @@ REQUEST_INTAKE_SQL = (
     f"JOIN ({REQUEST_CHANNELS_SQL}) c ON c.id = v.id "
     "CROSS JOIN (VALUES ('GREEN'), ('BLUE'), ('ARCAMAX'), ('ORANGE'), ('APPTNESS')) k(ch) WHERE v.error IS NULL"
 )
+
+
+def _chart_sql(chart: str, label: str, value: str) -> str:
+    return (
+        f"SELECT '{chart}' AS chart, coalesce(list(label ORDER BY label), ['No data']) AS labels, "
+        f"coalesce(list(value ORDER BY label), [0]) AS \"values\" FROM (SELECT {label} AS label, {value} AS value "
+        f"FROM ({OWNED_SQL}) GROUP BY {label})"
+    )
+
+
+CHART_SERIES_SQL = " UNION ALL ".join(
+    [
+        _chart_sql("type", "request_type", "count(*)"),
+        _chart_sql("criteria", "criteria_type", "count(*)"),
+        _chart_sql("channel", "channel", "count(*)"),
+    ]
+)

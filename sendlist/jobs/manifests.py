@@ -65,3 +65,10 @@ def manifest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification line per delivered file."""
     _, entries = _entries(spark, data_dir)
     return M.manifest_summary(entries)
+
+
+MANIFEST_ENTRIES_SQL = " UNION ALL ".join(
+    f"SELECT id, {c}_filename AS filename, '{c.upper()}' AS channel, {c}_filepath AS path, {c}_filesize AS row_count "
+    f"FROM requests WHERE {c}_filename IS NOT NULL"
+    for c in ("green", "blue", "arcamax", "orange", "apptness")
+)

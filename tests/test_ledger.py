@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sendlist.jobs import ledger as J
+from sendlist.jobs import manifests as M
 from tests.conftest import assert_same_bag
 
 CASES = [
@@ -33,9 +34,13 @@ CASES = [
     (J.validate_requests, J.VALIDATE_REQUESTS_SQL),
     (J.request_output_names, J.REQUEST_OUTPUT_NAMES_SQL),
     (J.request_intake, J.REQUEST_INTAKE_SQL),
+    (J.chart_series, J.CHART_SERIES_SQL),
 ]
 
 
+CASES.append((M.manifest_entries, M.MANIFEST_ENTRIES_SQL))
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
 def test_ledger_matches_sql(spark, request, which, job, sql):
