@@ -72,3 +72,16 @@ MANIFEST_ENTRIES_SQL = " UNION ALL ".join(
     f"FROM requests WHERE {c}_filename IS NOT NULL"
     for c in ("green", "blue", "arcamax", "orange", "apptness")
 )
+
+_RECONCILE_UNION = " UNION ALL ".join(
+    f"SELECT id, request_type, output_dir, '{c.upper()}' AS channel, {c}_status AS status, {c}_filename AS filename, "
+    f"{c}_filepath AS filepath, {c}_filesize AS filesize FROM requests"
+    for c in ("green", "blue", "arcamax", "orange", "apptness")
+)
+RECONCILE_MANIFEST_SQL = (
+    "SELECT id, channel, CASE WHEN upd THEN 'Completed' ELSE status END AS status, filesize AS row_count, "
+    "CASE WHEN upd THEN coalesce(filepath, output_dir || '/' || channel || "
+    "CASE WHEN request_type = 'Doordash' THEN '_COMPLETE' ELSE '_FINAL' END) ELSE filepath END AS path "
+    "FROM (SELECT *, filename IS NOT NULL AND (status IS NULL OR status <> 'NOT_SELECTED') AS upd "
+    f"FROM ({_RECONCILE_UNION}))"
+)

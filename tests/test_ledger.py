@@ -39,6 +39,7 @@ CASES = [
 
 
 CASES.append((M.manifest_entries, M.MANIFEST_ENTRIES_SQL))
+CASES.append((M.reconcile_manifest, M.RECONCILE_MANIFEST_SQL))
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
