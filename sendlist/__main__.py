@@ -53,9 +53,12 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
 
-    from sendlist.session import build_session
+    from sendlist.schemas import TABLE_SCHEMAS
+    from sendlist.session import build_session, size_shuffle_partitions
+    from sendlist.sources.tables import table_path
 
     spark = build_session(args.master)
+    size_shuffle_partitions(spark, [table_path(args.data_dir, name) for name in TABLE_SCHEMAS])
     if args.command == "run":
         if args.job not in jobs:
             parser.error(f"unknown job {args.job!r}; see `python -m sendlist jobs`")

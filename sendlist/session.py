@@ -107,3 +107,24 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
+# Target bytes of input per shuffle partition; adaptive execution coalesces
+# partitions that turn out smaller, so erring high on the count is cheap.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def size_shuffle_partitions(spark: SparkSession, paths: list[str], target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Raise ``spark.sql.shuffle.partitions`` so a partition holds about ``target_bytes`` of the inputs.
+
+    The size comes from the file system's content summaries (no data is
+    read). The setting is only ever raised, never lowered below what the
+    session already asks for. Returns the value in effect.
+    """
+    total = sum(folder_bytes(spark, p) for p in paths)
+    wanted = max(1, -(-total // target_bytes))
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if wanted > current:
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+        return wanted
+    return current

@@ -94,3 +94,15 @@ def test_ledger_store_concurrent_appends(spark, scratch):
     store.record_request(1, "completed", total_rows=28)
     assert store.channel_runs().count() == 8
     assert store.request_runs().first().total_rows == 28
+
+
+def test_shuffle_partitions_grow_with_input(spark, sf_small):
+    from sendlist.session import size_shuffle_partitions
+    from sendlist.sources.tables import table_path
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_shuffle_partitions(spark, [table_path(sf_small, "transactions")]) == int(before)
+        assert size_shuffle_partitions(spark, [table_path(sf_small, "transactions")], target_bytes=1024) > int(before)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
