@@ -109,20 +109,31 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
 
 
-# Target bytes of input per shuffle partition; adaptive execution coalesces
-# partitions that turn out smaller, so erring high on the count is cheap.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-
-
-def size_shuffle_partitions(spark: SparkSession, paths: list[str], target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Raise ``spark.sql.shuffle.partitions`` so a partition holds about ``target_bytes`` of the inputs.
+# Input bytes per shuffle partition. Column pruning, filters and partial
+# aggregation leave shuffles carrying a fraction of the input, so 2 GiB of
+# input gives shuffle partitions of a few hundred megabytes; adaptive
+# execution coalesces the ones that turn out smaller.
+TARGET_PARTITION_BYTES = 2 * 1024**3
+# Upper bound: beyond this the map x reduce block count, not partition size,
+# limits the shuffle.
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def size_shuffle_partitions(
+    spark: SparkSession,
+    paths: list[str],
+    target_bytes: int = TARGET_PARTITION_BYTES,
+    max_partitions: int = MAX_SHUFFLE_PARTITIONS,
+) -> int:
+    """Raise ``spark.sql.shuffle.partitions`` to about one partition per ``target_bytes`` of input.
 
     The size comes from the file system's content summaries (no data is
     read). The setting is only ever raised, never lowered below what the
-    session already asks for. Returns the value in effect.
+    session already asks for, and never above ``max_partitions``. Returns the
+    value in effect.
     """
     total = sum(folder_bytes(spark, p) for p in paths)
-    wanted = max(1, -(-total // target_bytes))
+    wanted = min(max_partitions, max(1, -(-total // target_bytes)))
     current = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if wanted > current:
         spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
