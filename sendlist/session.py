@@ -8,6 +8,7 @@ storage on a cluster, so staged tables survive the loss of any executor.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -139,3 +140,14 @@ def size_shuffle_partitions(
         spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
         return wanted
     return current
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder the caller created earlier in the same run (staging and superseded state only)."""
+    local = local_path(path)
+    if local is not None:
+        shutil.rmtree(local, ignore_errors=True)
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

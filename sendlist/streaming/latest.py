@@ -30,7 +30,8 @@ Each micro-batch (``foreachBatch``):
 A re-executed batch rebuilds its own version from the previous committed
 marker and overwrites it, so restarts neither lose nor repeat rows; Spark's
 checkpoint records which batches are done. Readers follow the newest marker.
-Older versions are left in place for readers still using them.
+A bucket version that this run wrote and a later batch superseded is removed
+``keep_versions`` batches later; versions left by earlier runs stay in place.
 """
 
 from __future__ import annotations
@@ -44,9 +45,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sendlist.operators.latest import EMAIL, TIME, latest_matching
 from sendlist.schemas import TRANSACTIONS
-from sendlist.session import list_dirs
+from sendlist.session import list_dirs, remove_tree
 
 DEFAULT_BUCKETS = 16
+# Superseded bucket versions written by this run are removed once this many
+# newer batches have committed, so readers of a recent marker are never cut off.
+DEFAULT_KEEP_VERSIONS = 2
 _EMPTY_MARKER = {"version": None, "candidates": {}, "result": {}}
 
 
@@ -62,12 +66,20 @@ class LatestMatchingTable:
     """Maintains the latest-matching rows of a transaction stream under ``state_dir``."""
 
     def __init__(
-        self, spark: SparkSession, state_dir: str, predicate: Callable[[], Column], buckets: int = DEFAULT_BUCKETS
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        predicate: Callable[[], Column],
+        buckets: int = DEFAULT_BUCKETS,
+        keep_versions: int = DEFAULT_KEEP_VERSIONS,
     ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.predicate = predicate
         self.buckets = buckets
+        self.keep_versions = keep_versions
+        self._made: set[tuple[str, str, int]] = set()
+        self._superseded: list[tuple[int, str]] = []
 
     # -- committed versions ------------------------------------------------------
     @property
@@ -138,6 +150,20 @@ class LatestMatchingTable:
         self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{self._commits}/v={batch_id}"
         )
+        self._retire(batch_id, marker, {"candidates": cand_map, "result": result_map}, touched, written)
+
+    def _retire(self, batch_id: int, old: dict, new: dict, touched: list[int], written: set[int]) -> None:
+        """Remove bucket versions this run wrote and later superseded, after the grace period."""
+        for kind in ("candidates", "result"):
+            for bucket, version in old[kind].items():
+                key = (kind, bucket, version)
+                if new[kind].get(bucket) != version and key in self._made:
+                    self._made.discard(key)
+                    self._superseded.append((batch_id, f"{self.state_dir}/{kind}/v={version}/bucket={bucket}"))
+        self._made.update(("candidates", str(b), batch_id) for b in touched)
+        self._made.update(("result", str(b), batch_id) for b in written)
+        while self._superseded and self._superseded[0][0] <= batch_id - self.keep_versions:
+            remove_tree(self.spark, self._superseded.pop(0)[1])
 
     # -- the streaming query -----------------------------------------------------
     def start(

@@ -89,3 +89,27 @@ def test_batch_rewrites_only_touched_buckets(spark, sf_small, scratch):
     changed = {b for b, v in second["candidates"].items() if v == 1}
     assert len(changed) == 1
     assert sorted(map(tuple, table.result().collect()), key=repr) == batch_answer(rows.unionByName(late))
+
+
+def test_superseded_versions_of_this_run_are_removed(spark, sf_small, scratch):
+    rows = read_table(spark, sf_small, "transactions")
+    state = os.path.join(scratch, "state")
+    table = LatestMatchingTable(spark, state, predicate, buckets=4, keep_versions=1)
+    email = rows.filter(F.col("email_address").isNotNull()).first().email_address
+    table.merge_batch(rows, 0)
+    for i in range(1, 4):
+        # Made-up late rows for one existing e-mail, one per batch.
+        late = spark.createDataFrame([(1, email, dt.date(1950, 1, 1), "CA", "1", dt.datetime(2030, 1, i))], TRANSACTIONS)
+        table.merge_batch(late, i)
+        rows = rows.unionByName(late)
+    marker = table._marker()
+    live = {(b, v) for b, v in marker["candidates"].items()}
+    on_disk = {
+        (name.split("=")[1], int(ver.split("=")[1]))
+        for ver in os.listdir(os.path.join(state, "candidates"))
+        for name in os.listdir(os.path.join(state, "candidates", ver))
+        if name.startswith("bucket=")
+    }
+    assert live <= on_disk
+    assert len(on_disk - live) <= 1
+    assert sorted(map(tuple, table.result().collect()), key=repr) == batch_answer(rows)
