@@ -2,7 +2,8 @@
 
     python -m sendlist jobs                        list the named jobs
     python -m sendlist run JOB DATA_DIR [--show N] run a named job and print its first rows
-    python -m sendlist request DATA_DIR ID         run one ledger request by id
+    python -m sendlist request DATA_DIR ID [--zip-file CSV]
+                                                   run one ledger request by id
 
 Without ``--master`` the session takes its master from spark-submit or the
 environment.
@@ -44,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     req = sub.add_parser("request")
     req.add_argument("data_dir")
     req.add_argument("request_id", type=int)
+    req.add_argument("--zip-file", default=None, help="uploaded ZIP list (CSV, first line a header)")
     args = parser.parse_args(argv)
 
     jobs = named_jobs()
@@ -64,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown job {args.job!r}; see `python -m sendlist jobs`")
         jobs[args.job](spark, args.data_dir).show(args.show, truncate=False)
     else:
-        requests.run_ledger_request(spark, args.data_dir, args.request_id).show(truncate=False)
+        requests.run_ledger_request(spark, args.data_dir, args.request_id, args.zip_file).show(truncate=False)
     return 0
 
 

@@ -121,3 +121,17 @@ def test_intake_quarantines_stores_specs_and_appends_to_ledger(spark, sf_odd, ro
     store = LedgerStore(spark, ledger_root)
     assert store.channel_runs().count() == 5 * valid
     assert store.request_runs().filter("overall_status = 'inprogress'").count() == valid
+
+
+def test_ledger_zip_request_with_uploaded_file(spark, sf_small, roots, scratch):
+    tables = Tables(spark, sf_small)
+    kinds = {r.id: r.request_type for r in tables.requests.select("id", "request_type").collect()}
+    merged = next(i for i, t in sorted(kinds.items()) if t == "Doordash")
+    upload = os.path.join(scratch, "upload.csv")
+    codes = sorted({r.zip for r in tables.subscribers.filter("zip IS NOT NULL AND zip <> ''").limit(5).collect()})
+    with open(upload, "w") as fh:
+        fh.write("zip_code\n" + "\n".join(codes) + "\n")
+    rows = {r.output: r.rows for r in R.run_ledger_request(spark, sf_small, merged, upload).collect()}
+    subscribers = tables.subscribers
+    want = subscribers.filter(subscribers["zip"].isin(codes)).count()
+    assert rows["ARCAMAX"] == want
