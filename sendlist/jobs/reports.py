@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sendlist.functions.text import trim_email
 from sendlist.jobs.audiences import CLEAN_ZIPS_SQL, PROFILE_JOIN, transaction_extract_sql, uploaded_zip_list
 from sendlist.operators.criteria import Criterion
+from sendlist.operators.lists import mailing_lists
 from sendlist.plans.channels import channel_complete
 from sendlist.schemas import CHANNELS
 from sendlist.sources.tables import Tables
@@ -84,3 +85,31 @@ def request_durations(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("_q")[1].cast("double").alias("p90_seconds"),
         )
     )
+
+
+def account_spread(pairs: DataFrame) -> DataFrame:
+    """(accounts, emails): how many e-mails sit under exactly that many cleaned sending accounts.
+
+    ``pairs`` holds (email, account_name); names are trimmed and empty or
+    NULL names and NULL e-mails drop out. Counting distinct accounts per
+    e-mail runs as two grouped aggregations (per pair, then per e-mail), both
+    combined map-side.
+    """
+    per_email = mailing_lists(pairs).groupBy("email").agg(F.count(F.lit(1)).alias("accounts"))
+    return per_email.groupBy(F.col("accounts").cast("int").alias("accounts")).agg(
+        F.count(F.lit(1)).cast("long").alias("emails")
+    )
+
+
+def transaction_account_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the transaction audience aged 50 and over: e-mails per number of sending accounts they sit under."""
+    tables = Tables(spark, data_dir)
+    return account_spread(channel_complete(tables, "ORANGE", Criterion.age_at_least(50)))
+
+
+TRANSACTION_ACCOUNT_SPREAD_SQL = (
+    "SELECT CAST(accounts AS INTEGER) AS accounts, count(*) AS emails FROM ("
+    "SELECT email, count(DISTINCT trim(account_name)) AS accounts FROM ("
+    + transaction_extract_sql("dob <= DATE '1976-06-01'", "strftime(l.dob, '%Y-%m-%d')")
+    + ") WHERE email IS NOT NULL AND trim(account_name) <> '' GROUP BY email) GROUP BY accounts"
+)

@@ -39,3 +39,9 @@ def test_duration_quantiles_hold_their_rank(spark, request, which):
             assert v in values
             below = sum(x <= v for x in values) / len(values)
             assert below >= q - 1e-9 and sum(x < v for x in values) / len(values) <= q + 1e-9
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_account_spread_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_bag(Rp.transaction_account_spread(spark, data_dir), data_dir, Rp.TRANSACTION_ACCOUNT_SPREAD_SQL)
