@@ -17,9 +17,12 @@ Packages:
   ZIP semi/anti joins, latest-matching-transaction selection, list dedup.
 * ``plans``     - channel audiences and whole request runs built from them,
   plus the ledger transformations and dashboard statistics.
-* ``streaming`` - the incremental latest-matching-transaction job.
-* ``jobs``      - named jobs taking ``(spark, data_dir)``, one per report or
-  extract that users schedule.
+* ``streaming`` - the incremental latest-matching-transaction table.
+* ``jobs``      - named jobs taking ``(spark, data_dir)``, one per report,
+  extract or request run that users schedule; ``jobs.locations`` says where
+  runs deliver and keep their ledger.
+
+``python -m sendlist`` lists and runs the named jobs.
 """
 
 __version__ = "0.1.0"
