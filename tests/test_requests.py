@@ -57,6 +57,12 @@ def test_run_writes_deliverables_and_ledger(spark, sf_small, roots):
     on_disk = sum(os.path.getsize(p) for p in glob.glob(os.path.join(folder, "GREEN_*", "*")))
     assert done["GREEN"].size_bytes == on_disk
 
+    from sendlist.plans.ledger import current_status, overall_from_runs
+
+    current = current_status(LedgerStore(spark, ledger_root).channel_runs())
+    assert {r.channel: r.status for r in current.collect()} == {c: "Completed" for c in ("GREEN", "BLUE", "ARCAMAX", "ORANGE")}
+    assert [tuple(r) for r in overall_from_runs(current).collect()] == [(-1, "completed")]
+
 
 def test_no_data_channel_writes_no_files(spark, sf_small, scratch):
     tables = Tables(spark, sf_small)
