@@ -158,3 +158,23 @@ def channel_complete(tables: Tables, name: str, criterion: Criterion) -> DataFra
     return transaction_audience(
         tables.transactions, tables.feed_accounts, tables.email_profiles, tables.responders, criterion
     )
+
+
+def request_audience(tables: Tables, criterion: Criterion, channels: tuple[str, ...]) -> DataFrame:
+    """Every channel's COMPLETE extract as one lazy DataFrame: (channel, email, condition_field, account_name).
+
+    ``account_name`` is NULL outside the transaction channel. The union adds
+    no shuffle; each branch keeps its own plan.
+    """
+    parts = []
+    for name in channels:
+        extract = channel_complete(tables, name, criterion)
+        if not channel(name).keyed_by_account:
+            extract = extract.withColumn("account_name", F.lit(None).cast("string"))
+        parts.append(extract.select(F.lit(name).alias("channel"), "email", "condition_field", "account_name"))
+    if not parts:
+        raise CriterionError("a request needs at least one channel")
+    audience = parts[0]
+    for part in parts[1:]:
+        audience = audience.unionByName(part)
+    return audience

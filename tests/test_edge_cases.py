@@ -151,3 +151,15 @@ def test_merged_list_keeps_case_and_hash_list_folds_it(spark):
 
 def test_merged_list_of_no_channels_is_none():
     assert combined_emails([]) is None
+
+
+def test_request_audience_unions_channels(spark, sf_small):
+    from sendlist.plans.channels import channel_complete, request_audience
+    from sendlist.sources.tables import Tables
+
+    tables = Tables(spark, sf_small)
+    criterion = Criterion.age_at_least(50, AS_OF)
+    audience = request_audience(tables, criterion, ("GREEN", "ORANGE"))
+    assert audience.columns == ["channel", "email", "condition_field", "account_name"]
+    counts = {r.channel: r["count"] for r in audience.groupBy("channel").count().collect()}
+    assert counts == {n: channel_complete(tables, n, criterion).count() for n in ("GREEN", "ORANGE")}
