@@ -1,7 +1,7 @@
 """Channel audiences: each channel's row-level COMPLETE extract for a criterion.
 
 A channel is a declaration of where its people live and which column answers
-each kind of criterion; three source shapes cover the five channels:
+each kind of criterion; four source shapes cover the five channels:
 
 * ``profile`` (GREEN, BLUE): a profile table joined to the shared
   demographics on the stored hash (``md5hash = email_md5``, exact; every
