@@ -25,7 +25,8 @@ from sendlist.functions.channels import (
 from sendlist.functions.display import count_text, format_size, percent, timestamp_text
 from sendlist.functions.text import comma_items, digits_only, safe_name
 from sendlist.operators.sizing import bounded_count, maybe_broadcast
-from sendlist.schemas import CHANNEL_FIELDS, CHANNELS
+from sendlist.schemas import CHANNEL_FIELDS, CHANNEL_RUNS, CHANNELS
+from sendlist.session import list_dirs
 
 NOT_SELECTED = "NOT_SELECTED"
 COMPLETED_STATUS, NO_DATA_STATUS, FAILED_STATUS = "Completed", "No Data Retrieved", "Failed"
@@ -304,6 +305,34 @@ def channel_status_rows(requests: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_channel_status(store) -> str:
+    """Write the current channel status of ``store`` as a snapshot and return its folder.
+
+    The snapshot is named by the highest sequence number it covers; older
+    appends stay in place and later readers skip them.
+    """
+    current = current_status(store.channel_runs()).persist()
+    try:
+        top = current.agg(F.max("last_seq")).first()[0]
+        if top is None:
+            return ""
+        folder = f"{store.snapshot_path}/snap-{top}"
+        current.withColumnRenamed("last_seq", "seq").write.mode("overwrite").parquet(folder)
+        return folder
+    finally:
+        current.unpersist()
+
+
+def current_channel_status(store) -> DataFrame:
+    """Current channel status from the newest snapshot plus only the appends made after it."""
+    snaps = [int(n.split("-", 1)[1]) for n in list_dirs(store.spark, store.snapshot_path) if n.startswith("snap-")]
+    if not snaps:
+        return current_status(store.channel_runs())
+    top = max(snaps)
+    base = store.spark.read.schema(CHANNEL_RUNS).parquet(f"{store.snapshot_path}/snap-{top}")
+    return current_status(base.unionByName(store.channel_runs(after_seq=top)))
+
+
 def overall_from_runs(current: DataFrame) -> DataFrame:
     """(request_id, status) from current channel statuses in long form (see :func:`current_status`).
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlist.schemas import CHANNEL_RUNS, LONG, STR, struct_of
+from sendlist.session import list_dirs
 
 REQUEST_RUNS = struct_of(
     ("request_id", LONG),
@@ -97,8 +98,23 @@ class LedgerStore:
         """Append a DataFrame of request updates (any subset of the columns; ``seq`` defaults to now)."""
         self._append(_conform(updates, REQUEST_RUNS), self.request_path, coalesce=False)
 
-    def channel_runs(self) -> DataFrame:
-        return self.spark.read.schema(CHANNEL_RUNS).option("recursiveFileLookup", True).parquet(self.channel_path)
+    def channel_runs(self, after_seq: int | None = None) -> DataFrame:
+        """Channel updates; with ``after_seq`` only the append folders written after that sequence number.
+
+        Append folders are chosen by name (a metadata listing), so reading the
+        updates since a snapshot does not touch older files.
+        """
+        if after_seq is None:
+            return self.spark.read.schema(CHANNEL_RUNS).option("recursiveFileLookup", True).parquet(self.channel_path)
+        names = [n for n in list_dirs(self.spark, self.channel_path) if n.startswith("update-")]
+        newer = [f"{self.channel_path}/{n}" for n in names if int(n.split("-", 1)[1]) > after_seq]
+        if not newer:
+            return self.spark.createDataFrame([], CHANNEL_RUNS)
+        return self.spark.read.schema(CHANNEL_RUNS).parquet(*newer)
+
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.root}/channel_snapshots"
 
     def request_runs(self) -> DataFrame:
         return self.spark.read.schema(REQUEST_RUNS).option("recursiveFileLookup", True).parquet(self.request_path)

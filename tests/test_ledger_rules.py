@@ -224,3 +224,20 @@ def test_manifest_files_round_trip(spark, scratch):
         fh.write("{not json\n")  # made up: a damaged manifest line
     rows = [(r.request_id, r.filename, r.channel, r.path, r.row_count) for r in M.read_manifests(spark, folder).collect()]
     assert rows == [(1, "g.csv", "GREEN", "/g", 4)]
+
+
+def test_snapshot_plus_newer_appends_equals_full_derivation(spark, scratch):
+    import os
+
+    from sendlist.sources.ledger import LedgerStore
+
+    store = LedgerStore(spark, os.path.join(scratch, "ledger"))
+    store.record_channels([{"request_id": 1, "channel": "GREEN", "status": "Queued"}, {"request_id": 1, "channel": "BLUE", "status": "Queued"}])
+    store.record_channel(1, "GREEN", status="Completed", path="/g", row_count=5)
+    assert L.snapshot_channel_status(store)
+    store.record_channel(1, "BLUE", status="Failed")
+    store.record_channel(1, "GREEN", size_bytes=77)
+    full = sorted(map(tuple, L.current_status(store.channel_runs()).drop("last_seq").collect()))
+    fast = sorted(map(tuple, L.current_channel_status(store).drop("last_seq").collect()))
+    assert fast == full
+    assert ("GREEN" in {r[1] for r in fast}) and any(r[6] == 77 for r in fast)
