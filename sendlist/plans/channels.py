@@ -77,6 +77,24 @@ def profile_audience(profiles: DataFrame, demographics: DataFrame, criterion: Cr
     )
 
 
+def profile_pairs(profiles: DataFrame, demographics: DataFrame) -> DataFrame:
+    """(email, age, state, zip): every profile x demographics pair, before any criterion.
+
+    Staged once, it serves every request over the same profile source: a
+    criterion only filters demographic columns, so filtering the pairs equals
+    filtering demographics before the join, multiplicities included.
+    """
+    demo = demographics.select("email_md5", "age", "state", "zip")
+    joined = profiles.select("email", "md5hash").join(demo, F.col("md5hash") == F.col("email_md5"), "inner")
+    return joined.select("email", "age", "state", "zip")
+
+
+def pairs_audience(pairs: DataFrame, criterion: Criterion) -> DataFrame:
+    """A profile channel's extract from already joined (email, age, state, zip) pairs."""
+    rows = criterion.select_rows(pairs, age="age", state="state", zip_code="zip")
+    return rows.select("email", _condition(criterion, age=F.col("age"), state=F.col("state"), zip_code=F.col("zip")))
+
+
 def subscriber_audience(subscribers: DataFrame, criterion: Criterion) -> DataFrame:
     """Newsletter rows meeting the criterion; ages come from the birthday text."""
     rows = criterion.select_rows(
@@ -146,9 +164,18 @@ def transaction_audience(
     )
 
 
-def channel_complete(tables: Tables, name: str, criterion: Criterion) -> DataFrame:
-    """The COMPLETE extract of one channel for a criterion."""
+def channel_complete(
+    tables: Tables, name: str, criterion: Criterion, shared_pairs: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """The COMPLETE extract of one channel for a criterion.
+
+    ``shared_pairs`` maps profile channels to staged :func:`profile_pairs`
+    tables shared by several requests; those channels filter the staged pairs
+    instead of joining again.
+    """
     spec = channel(name)
+    if spec.shape == PROFILE and shared_pairs and name in shared_pairs:
+        return pairs_audience(shared_pairs[name], criterion)
     if spec.shape == PROFILE:
         return profile_audience(tables.get(spec.profile_table), tables.demographics, criterion)
     if spec.shape == SUBSCRIBER:

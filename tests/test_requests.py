@@ -141,3 +141,23 @@ def test_ledger_zip_request_with_uploaded_file(spark, sf_small, roots, scratch):
     subscribers = tables.subscribers
     want = subscribers.filter(subscribers["zip"].isin(codes)).count()
     assert rows["ARCAMAX"] == want
+
+
+def test_batch_shares_profile_joins_and_matches_single_runs(spark, sf_odd, scratch):
+    from sendlist.plans.runs import run_request_batch
+
+    tables = Tables(spark, sf_odd)
+    zips = load_zip_list(tables.zip_list, 13)
+    batch = [
+        AudienceRequest(11, "b1", "Suppression", "c", Criterion.age_at_least(50), ("GREEN", "BLUE", "ARCAMAX", "ORANGE")),
+        AudienceRequest(12, "b2", "Mailing", "c", Criterion.state_in("CA", "TX"), ("GREEN", "ORANGE")),
+        AudienceRequest(13, "b3", "Suppression", "c", Criterion.zip_in(zips), ("BLUE", "ARCAMAX")),
+    ]
+    got = sorted(map(tuple, run_request_batch(spark, tables, batch, os.path.join(scratch, "batch")).collect()))
+    want = []
+    for req in batch:
+        if req.criterion.kind == "zips":
+            req.criterion = Criterion.zip_in(load_zip_list(tables.zip_list, req.request_id))
+        one = run_audience_request(spark, tables, req, os.path.join(scratch, f"single-{req.request_id}"))
+        want.extend((req.request_id, *tuple(r)) for r in one.collect())
+    assert got == sorted(want)
