@@ -4,6 +4,8 @@
     python -m sendlist run JOB DATA_DIR [--show N] run a named job and print its first rows
     python -m sendlist request DATA_DIR ID [--zip-file CSV]
                                                    run one ledger request by id
+    python -m sendlist requests DATA_DIR ID ID ... [--zip-file CSV]
+                                                   run several, sharing the profile joins
 
 Without ``--master`` the session takes its master from spark-submit or the
 environment.
@@ -46,6 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     req.add_argument("data_dir")
     req.add_argument("request_id", type=int)
     req.add_argument("--zip-file", default=None, help="uploaded ZIP list (CSV, first line a header)")
+    many = sub.add_parser("requests")
+    many.add_argument("data_dir")
+    many.add_argument("request_ids", type=int, nargs="+")
+    many.add_argument("--zip-file", default=None, help="uploaded ZIP list (CSV, first line a header)")
     args = parser.parse_args(argv)
 
     jobs = named_jobs()
@@ -65,8 +71,12 @@ def main(argv: list[str] | None = None) -> int:
         if args.job not in jobs:
             parser.error(f"unknown job {args.job!r}; see `python -m sendlist jobs`")
         jobs[args.job](spark, args.data_dir).show(args.show, truncate=False)
-    else:
+    elif args.command == "request":
         requests.run_ledger_request(spark, args.data_dir, args.request_id, args.zip_file).show(truncate=False)
+    else:
+        summary, merged = requests.run_ledger_requests(spark, args.data_dir, args.request_ids, args.zip_file)
+        summary.show(1000, truncate=False)
+        merged.show(1000, truncate=False)
     return 0
 
 

@@ -161,3 +161,17 @@ def test_batch_shares_profile_joins_and_matches_single_runs(spark, sf_odd, scrat
         one = run_audience_request(spark, tables, req, os.path.join(scratch, f"single-{req.request_id}"))
         want.extend((req.request_id, *tuple(r)) for r in one.collect())
     assert got == sorted(want)
+
+
+def test_ledger_requests_batch(spark, sf_small, roots):
+    tables = Tables(spark, sf_small)
+    from sendlist.plans.ledger import validate_requests
+
+    ids = [r.id for r in validate_requests(tables.requests).filter("error IS NULL").orderBy("id").collect()]
+    summary, merged = R.run_ledger_requests(spark, sf_small, ids)
+    kinds = {r.id: r.request_type.strip() for r in tables.requests.collect()}
+    assert {r.request_id for r in merged.collect()} == {i for i in ids if kinds[i] == "Doordash"}
+    assert {r.request_id for r in summary.collect()} == {i for i in ids if kinds[i] != "Doordash"}
+    single = next(i for i in ids if kinds[i] != "Doordash")
+    alone = sorted(map(tuple, R.run_ledger_request(spark, sf_small, single).collect()))
+    assert sorted(tuple(r)[1:] for r in summary.collect() if r.request_id == single) == alone
