@@ -113,6 +113,19 @@ def app_audience(app_users: DataFrame, criterion: Criterion) -> DataFrame:
     return rows.select("email", F.col("zip").alias("condition_field"))
 
 
+def membership_counts(email_profiles: DataFrame, responders: DataFrame) -> DataFrame:
+    """(email_address, n_profiles, n_responses) for e-mails on both membership lists.
+
+    Two grouped counts joined on the e-mail they are both partitioned by; it
+    does not depend on the criterion, so a batch of requests can stage it once.
+    """
+    profile_counts = email_profiles.groupBy("email_address").agg(F.count(F.lit(1)).alias("n_profiles"))
+    responder_counts = responders.groupBy(F.col("email").alias("email_address")).agg(
+        F.count(F.lit(1)).alias("n_responses")
+    )
+    return profile_counts.join(responder_counts, "email_address", "inner")
+
+
 def transaction_audience(
     transactions: DataFrame,
     feed_accounts: DataFrame,
@@ -120,6 +133,7 @@ def transaction_audience(
     responders: DataFrame,
     criterion: Criterion,
     feed_broadcast_rows: int = FEED_MAP_BROADCAST_ROWS,
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """Rows at each person's latest matching transaction, per sending account.
 
@@ -129,17 +143,15 @@ def transaction_audience(
     per-e-mail latest times, which are already partitioned by e-mail. The row
     multiplicity is restored at the end by repeating each row
     ``profiles x responses`` times, so the large row set is shuffled once.
+    ``members`` may hold precomputed :func:`membership_counts`.
     """
     txn = transactions.select("feed_id", "email_address", "dob", "state", "zip", "created_at")
     latest = last_match_time(
         txn,
         lambda df: criterion.select_rows(df, birth_date=F.col("dob"), state="state", zip_code="zip"),
     )
-    profile_counts = email_profiles.groupBy("email_address").agg(F.count(F.lit(1)).alias("n_profiles"))
-    responder_counts = responders.groupBy(F.col("email").alias("email_address")).agg(
-        F.count(F.lit(1)).alias("n_responses")
-    )
-    members = latest.join(profile_counts, "email_address", "inner").join(responder_counts, "email_address", "inner")
+    counts = members if members is not None else membership_counts(email_profiles, responders)
+    members = latest.join(counts, "email_address", "inner")
 
     keyed = txn.filter(F.col("email_address").isNotNull() & F.col("created_at").isNotNull())
     at_latest = keyed.join(
@@ -171,10 +183,12 @@ def channel_complete(
 
     ``shared_pairs`` maps profile channels to staged :func:`profile_pairs`
     tables shared by several requests; those channels filter the staged pairs
-    instead of joining again.
+    instead of joining again. Under the key ``"members"`` it may hold staged
+    :func:`membership_counts` for the transaction channel.
     """
     spec = channel(name)
-    if spec.shape == PROFILE and shared_pairs and name in shared_pairs:
+    shared_pairs = shared_pairs or {}
+    if spec.shape == PROFILE and name in shared_pairs:
         return pairs_audience(shared_pairs[name], criterion)
     if spec.shape == PROFILE:
         return profile_audience(tables.get(spec.profile_table), tables.demographics, criterion)
@@ -183,7 +197,12 @@ def channel_complete(
     if spec.shape == APP:
         return app_audience(tables.app_users, criterion)
     return transaction_audience(
-        tables.transactions, tables.feed_accounts, tables.email_profiles, tables.responders, criterion
+        tables.transactions,
+        tables.feed_accounts,
+        tables.email_profiles,
+        tables.responders,
+        criterion,
+        members=shared_pairs.get("members"),
     )
 
 
