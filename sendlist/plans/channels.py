@@ -151,11 +151,11 @@ def transaction_audience(
         lambda df: criterion.select_rows(df, birth_date=F.col("dob"), state="state", zip_code="zip"),
     )
     counts = members if members is not None else membership_counts(email_profiles, responders)
-    members = latest.join(counts, "email_address", "inner")
+    latest_members = latest.join(counts, "email_address", "inner")
 
     keyed = txn.filter(F.col("email_address").isNotNull() & F.col("created_at").isNotNull())
     at_latest = keyed.join(
-        members.withColumnRenamed("email_address", "_member_email"),
+        latest_members.withColumnRenamed("email_address", "_member_email"),
         (F.col("email_address") == F.col("_member_email")) & (F.col("created_at") == F.col("latest_at")),
         "inner",
     )
