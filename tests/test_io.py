@@ -7,6 +7,9 @@ import gzip
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from sendlist.sources.delivery import read_delivery, read_list, split_by_account, write_delivery, write_list
 from sendlist.sources.files import clean_lines, file_manifest
 from sendlist.sources.ledger import LedgerStore
@@ -106,3 +109,23 @@ def test_shuffle_partitions_grow_with_input(spark, sf_small):
         assert size_shuffle_partitions(spark, [table_path(sf_small, "transactions")], target_bytes=1024) > int(before)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+# Made-up values: arbitrary text with the characters the format must protect.
+TEXT = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list('ab |"\\\n\r\tüñ€,;') + ["é", "中"]), max_size=8),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=12))
+def test_delivery_round_trip_of_arbitrary_text(spark, rows):
+    import tempfile
+    from collections import Counter
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="sendlist-roundtrip-"), "parts")
+    df = spark.createDataFrame(rows, SCHEMA)
+    write_delivery(df, folder, max_records_per_file=3)
+    back = read_delivery(spark, folder, SCHEMA).collect()
+    assert Counter(map(tuple, back)) == Counter(rows)
