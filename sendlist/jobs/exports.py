@@ -7,7 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from sendlist.jobs.audiences import green_age_complete
-from sendlist.session import new_work_dir
+from sendlist.plans.runs import stage
+from sendlist.session import new_work_dir, remove_tree
 from sendlist.sources.delivery import read_delivery, write_delivery
 from sendlist.sources.files import file_manifest
 
@@ -19,13 +20,17 @@ ROUNDTRIP_PARTS = 4
 def export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the GREEN age-50 extract as several delivery parts and read every part back.
 
-    The part size is derived from the row count so that more than one part
-    is written at any data size, without repartitioning the data.
+    The extract is staged once (its row count observed on that write); the
+    part size is derived from the count so that more than one part is written
+    at any data size, without repartitioning the data.
     """
-    extract = green_age_complete(spark, data_dir)
-    rows = extract.count()
-    folder = f"{new_work_dir(spark, 'roundtrip')}/GREEN_COMPLETE"
-    write_delivery(extract, folder, max_records_per_file=max(1, math.ceil(rows / ROUNDTRIP_PARTS)), count_rows=False)
+    work = new_work_dir(spark, "roundtrip")
+    staged_path = f"{work}/staged"
+    rows = stage(green_age_complete(spark, data_dir), staged_path)
+    folder = f"{work}/GREEN_COMPLETE"
+    staged = spark.read.parquet(staged_path)
+    write_delivery(staged, folder, max_records_per_file=max(1, math.ceil(rows / ROUNDTRIP_PARTS)), count_rows=False)
+    remove_tree(spark, staged_path)
     return read_delivery(spark, folder, EXTRACT_SCHEMA)
 
 
