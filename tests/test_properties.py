@@ -125,3 +125,30 @@ def test_transaction_audience_equals_nested_joins(spark, rows, feeds, profiles,
                 dob = r[2].isoformat() if r[2] is not None else None
                 want[(r[1], dob, account)] += copies
     assert bag(got) == want
+
+
+TOKENS = st.sampled_from(["ALL", "GREEN", "BLUE", "ARCAMAX", "ORANGE", "APPTNESS", "PURPLE", "green", " blue ", "", " "])
+CHANNEL_TEXT = st.lists(TOKENS, min_size=0, max_size=6).map(",".join)
+TYPES = st.sampled_from(["Suppression", "Mailing", "Doordash", " Doordash "])
+
+
+def resolve_by_hand(text: str, request_type: str) -> list[str]:
+    items = []
+    for part in text.split(","):
+        item = part.strip(" ").upper()
+        if item and item not in items:
+            items.append(item)
+    merged = request_type.strip(" ") == "Doordash"
+    if "ALL" in items:
+        return ["GREEN", "BLUE", "ARCAMAX", "ORANGE"] + (["APPTNESS"] if merged else [])
+    return [i for i in items if i in ("GREEN", "BLUE", "ARCAMAX", "ORANGE") or (i == "APPTNESS" and merged)]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(CHANNEL_TEXT, TYPES), min_size=1, max_size=20))
+def test_channel_resolution_matches_the_rules(spark, rows):
+    from sendlist.functions.channels import resolve_channels
+
+    df = spark.createDataFrame(rows, "c string, t string")
+    got = [r.r for r in df.select(resolve_channels(F.col("c"), F.col("t")).alias("r")).collect()]
+    assert got == [resolve_by_hand(c, t) for c, t in rows]
