@@ -129,3 +129,15 @@ def test_delivery_round_trip_of_arbitrary_text(spark, rows):
     write_delivery(df, folder, max_records_per_file=3)
     back = read_delivery(spark, folder, SCHEMA).collect()
     assert Counter(map(tuple, back)) == Counter(rows)
+
+
+def test_shuffle_partitions_are_capped(spark, sf_small):
+    from sendlist.session import size_shuffle_partitions
+    from sendlist.sources.tables import table_path
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        got = size_shuffle_partitions(spark, [table_path(sf_small, "transactions")], target_bytes=1, max_partitions=40)
+        assert got == 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
