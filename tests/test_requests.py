@@ -175,3 +175,12 @@ def test_ledger_requests_batch(spark, sf_small, roots):
     single = next(i for i in ids if kinds[i] != "Doordash")
     alone = sorted(map(tuple, R.run_ledger_request(spark, sf_small, single).collect()))
     assert sorted(tuple(r)[1:] for r in summary.collect() if r.request_id == single) == alone
+
+
+def test_batch_rejects_merged_requests(spark, sf_small, scratch):
+    from sendlist.plans.runs import run_request_batch
+
+    tables = Tables(spark, sf_small)
+    merged = AudienceRequest(21, "m", "Doordash", "Doordash", Criterion.zip_in(load_zip_list(tables.zip_list, 21)), ("GREEN",))
+    with pytest.raises(ValueError):
+        run_request_batch(spark, tables, [merged], os.path.join(scratch, "out"))
