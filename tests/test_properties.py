@@ -152,3 +152,19 @@ def test_channel_resolution_matches_the_rules(spark, rows):
     df = spark.createDataFrame(rows, "c string, t string")
     got = [r.r for r in df.select(resolve_channels(F.col("c"), F.col("t")).alias("r")).collect()]
     assert got == [resolve_by_hand(c, t) for c, t in rows]
+
+
+# Made-up addresses mixing letters whose lower case is tricky.
+ADDRESSES = st.text(alphabet=st.sampled_from(list("aZ@. ΣσİıẞßÄäÉ")), max_size=10)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(emails=st.lists(ADDRESSES, min_size=1, max_size=15))
+def test_hashes_match_python_lower_case(spark, emails):
+    import hashlib
+
+    from sendlist.operators.lists import hashed_emails
+
+    df = spark.createDataFrame([(e,) for e in emails], "email string")
+    got = {r.md5hash for r in hashed_emails(df).collect()}
+    assert got == {hashlib.md5(e.strip(" ").lower().encode()).hexdigest() for e in emails}
