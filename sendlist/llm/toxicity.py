@@ -14,7 +14,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,10 @@ from sendlist.llm.tables import load
 
 WORDS = re.compile(r"\w+")
 NGRAMS = (3, 4, 5)
-BUCKETS = 1 << 18
+BUCKET_BITS = 18
+BUCKETS = 1 << BUCKET_BITS
+HASH_BASE = np.uint64(1_000_003)
+HASH_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 DIMENSIONS = 4
 EPOCHS = 120
 LEARNING_RATE = 0.05
@@ -47,27 +49,47 @@ THRESHOLD = 0.7
 CACHE_ENTRIES = 800_000
 
 
-def features(word: str) -> list[int]:
-    """Buckets of the word and of its character n-grams, with marks for its ends."""
-    marked = f"<{word}>"
-    return [crc32(marked.encode()) % BUCKETS] + [crc32(marked[i : i + n].encode()) % BUCKETS for n in NGRAMS for i in range(len(marked) - n + 1)]
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of the words and of their character n-grams, as pairs of word number and bucket.
+
+    Marks at both ends tell prefixes and suffixes from inner n-grams.
+    """
+    codes = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    lengths = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
+    ends = np.cumsum(lengths)
+    word, place = np.repeat(np.arange(len(words)), lengths), np.arange(len(codes))
+    left = ends[word] - place
+    mark = np.power(HASH_BASE, (lengths[word] - left).astype(np.uint64))
+    owners, hashes = [np.arange(len(words))], [np.add.reduceat(codes * mark, ends - lengths) if len(words) else codes]
+    for n in NGRAMS:
+        starts = np.flatnonzero(left >= n)
+        value = np.full(len(starts), n, dtype=np.uint64)
+        for i in range(n):
+            value = value * HASH_BASE + codes[starts + i]
+        owners.append(word[starts])
+        hashes.append(value)
+    return np.concatenate(owners), (np.concatenate(hashes) * HASH_SPREAD >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 class _Links:
-    """A weighted bipartite graph that sums rows of vectors from either side to the other."""
+    """A weighted bipartite graph that sums vectors from either side to the other.
+
+    Vectors stand as columns: numpy sums long rows fastest.
+    """
 
     def __init__(self, left: np.ndarray, right: np.ndarray, weight: np.ndarray, n_left: int, n_right: int):
         self._sides = []
         for key, other, size in ((left, right, n_left), (right, left, n_right)):
             order = np.argsort(key, kind="stable")
             present, starts = np.unique(key[order], return_index=True)
-            self._sides.append((other[order], weight[order, None].astype(np.float32), present, starts, size))
+            self._sides.append((other[order], weight[order].astype(np.float32), present, starts, size))
 
     def _sum(self, side: int, rows: np.ndarray) -> np.ndarray:
         other, weight, present, starts, size = self._sides[side]
-        out = np.zeros((size, rows.shape[1]), dtype=np.float32)
+        out = np.zeros((len(rows), size), dtype=np.float32)
         if len(other):
-            out[present] = np.add.reduceat(rows[other] * weight, starts, axis=0)
+            for row, total in zip(rows, out):
+                total[present] = np.add.reduceat(row[other] * weight, starts)
         return out
 
     def to_left(self, rows: np.ndarray) -> np.ndarray:
@@ -98,29 +120,27 @@ def train(texts: list[str], toxic: list[int], weights: list[float], epochs: int
         words.append(unique)
         counts.append(n / (len(ids) + NEUTRAL_WORDS))
     doc, word, count = map(np.concatenate, (docs, words, counts))
-    bags = [features(w) for w in vocabulary]
-    owner = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    bucket = np.fromiter((f for b in bags for f in b), np.int64, len(owner))
-    in_texts = np.bincount(word, minlength=len(bags))
+    owner, bucket = features(list(vocabulary))
+    in_texts = np.bincount(word, minlength=len(vocabulary))
     common = np.bincount(bucket, weights=in_texts[owner], minlength=BUCKETS) >= max(3, MIN_SHARE * len(texts))
     used, compact = np.unique(bucket[common[bucket]], return_inverse=True)
-    sizes = np.bincount(owner, minlength=len(bags))
-    in_words = _Links(owner[common[bucket]], compact, 1 / sizes[owner[common[bucket]]], len(bags), len(used))
-    in_docs = _Links(doc, word, count, len(texts), len(bags))
+    sizes = np.bincount(owner, minlength=len(vocabulary))
+    in_words = _Links(owner[common[bucket]], compact, 1 / sizes[owner[common[bucket]]], len(vocabulary), len(used))
+    in_docs = _Links(doc, word, count, len(texts), len(vocabulary))
 
     rng = np.random.default_rng(seed)
-    state = [rng.normal(0, 0.1, (len(used), DIMENSIONS)), rng.normal(0, 0.1, (DIMENSIONS, 2)), np.log([[1 - rate, rate]])]
+    state = [rng.normal(0, 0.1, (DIMENSIONS, len(used))), rng.normal(0, 0.1, (DIMENSIONS, 2)), np.log([[1 - rate, rate]])]
     state = [s.astype(np.float32) for s in state]
     first, second = [np.zeros_like(s) for s in state], [np.zeros_like(s) for s in state]
     for step in range(1, epochs + 1):
         embeddings, softmax, bias = state
         average = GAIN * in_docs.to_left(in_words.to_left(embeddings))
-        logits = average @ softmax + bias
+        logits = average.T @ softmax + bias
         p = np.exp(logits - logits.max(axis=1, keepdims=True))
         p /= p.sum(axis=1, keepdims=True)
         p[np.arange(len(y)), y] -= 1
         error = p * share[:, None]
-        slopes = [GAIN * in_words.to_right(in_docs.to_right(error @ softmax.T)), average.T @ error, error.sum(axis=0, keepdims=True)]
+        slopes = [GAIN * in_words.to_right(in_docs.to_right(softmax @ error.T)), average @ error, error.sum(axis=0, keepdims=True)]
         for i, slope in enumerate(slopes):  # Adam
             slope = slope + DECAY * state[i] * (i < 2)
             first[i] = 0.9 * first[i] + 0.1 * slope
@@ -128,7 +148,7 @@ def train(texts: list[str], toxic: list[int], weights: list[float], epochs: int
             state[i] = state[i] - LEARNING_RATE * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-8)
     embeddings, softmax, bias = state
     table = np.zeros(BUCKETS, dtype=np.float32)
-    table[used] = GAIN * embeddings @ (softmax[:, 1] - softmax[:, 0])
+    table[used] = GAIN * (softmax[:, 1] - softmax[:, 0]) @ embeddings
     return table, float(bias[0, 1] - bias[0, 0])
 
 
@@ -139,16 +159,21 @@ class Scorer:
         self._table, self._bias = np.frombuffer(table, dtype=np.float32), bias
         self._known: dict[str, tuple[float, int]] = {}
 
-    def _stretch(self, text: str) -> tuple[float, int]:
-        words = WORDS.findall(text)
-        return sum(float(self._table[features(w)].mean()) for w in words), len(words)
+    def _learn(self, stretches: list[str]) -> None:
+        """Remember the sum of the word scores and the number of words of each stretch."""
+        words = [WORDS.findall(s) for s in stretches]
+        distinct = {w: i for i, w in enumerate(set().union(*words))}
+        owner, bucket = features(list(distinct))
+        means = np.bincount(owner, weights=self._table[bucket], minlength=len(distinct)) / np.maximum(np.bincount(owner, minlength=len(distinct)), 1)
+        scores = dict(zip(distinct, means.tolist()))
+        self._known.update((s, (sum(map(scores.__getitem__, ws)), len(ws))) for s, ws in zip(stretches, words))
 
     def score(self, texts: pa.StringArray) -> np.ndarray:
         """The probability that each text is toxic; a text without words has that of the bias."""
         parts = pc.split_pattern(pc.utf8_lower(pc.fill_null(texts, "")), " ")
         coded = parts.flatten().dictionary_encode()
         stretches = coded.dictionary.to_pylist()
-        self._known.update((s, self._stretch(s)) for s in stretches if s not in self._known)
+        self._learn([s for s in stretches if s not in self._known])
         sums, sizes = np.array([self._known[s] for s in stretches], dtype=np.float64).reshape(-1, 2).T
         if len(self._known) > CACHE_ENTRIES:
             self._known.clear()
