@@ -27,7 +27,7 @@ def _checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 
 
-def _open_fs(path: str) -> tuple[fs.FileSystem, str]:
+def open_fs(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if ":/" in path else f"file://{path}")
 
 
@@ -40,7 +40,7 @@ class FrameWriter:
 
     def __init__(self, folder: str, suffix: str, level: int = 3):
         self.name = f"{uuid.uuid4().hex}{suffix}"
-        system, path = _open_fs(folder)
+        system, path = open_fs(folder)
         system.create_dir(path, recursive=True)
         self._file = system.open_output_stream(f"{path}/{self.name}", compression=None)
         self._zstd = zstandard.ZstdCompressor(level=level, write_checksum=True)
@@ -65,7 +65,7 @@ class FrameReader:
     """Random access to the frames of one file; only the frames asked for are read."""
 
     def __init__(self, path: str):
-        system, inner = _open_fs(path)
+        system, inner = open_fs(path)
         self._file = system.open_input_file(inner)
         size = self._file.size()
         count, flags, magic = FOOTER.unpack(self._file.read_at(FOOTER.size, size - FOOTER.size))
