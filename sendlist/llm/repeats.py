@@ -28,6 +28,8 @@ from sendlist.llm.tables import load, stage
 
 WINDOW = 50
 NAME = 24
+# What Spark puts in place of bytes that are no character.
+BROKEN = "\ufffd"
 # Texts are hashed in groups of about this many bytes; one longer text is a group of its own.
 GROUP_BYTES = 4_000_000
 _FACTORS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
@@ -195,9 +197,12 @@ def find_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``df`` with repeated passages cut from its texts, and ``n_chars`` renewed where there is one.
 
-    Characters of which a cut leaves only some bytes go as a whole.
+    Characters of which a cut leaves only some bytes go as a whole, except in
+    texts that hold replacement characters already; there they become one.
     """
-    text = F.when(F.size("spans") > 0, F.try_validate_utf8(F.col("rest").cast("string"))).otherwise(F.col(text_col))
+    whole = F.make_valid_utf8(F.col("rest").cast("string"))
+    whole = F.when(F.contains(F.col(text_col), F.lit(BROKEN)), whole).otherwise(F.replace(whole, F.lit(BROKEN), F.lit("")))
+    text = F.when(F.size("spans") > 0, whole).otherwise(F.col(text_col))
     cut = find_repeats(df, id_col, text_col).withColumn(text_col, text)
     cut = cut.withColumn("n_chars", F.length(text_col).cast(df.schema["n_chars"].dataType)) if "n_chars" in df.columns else cut
     return cut.select(df.columns)
