@@ -75,8 +75,8 @@ def main(argv: list[str] | None = None) -> int:
         requests.run_ledger_request(spark, args.data_dir, args.request_id, args.zip_file).show(truncate=False)
     else:
         summary, merged = requests.run_ledger_requests(spark, args.data_dir, args.request_ids, args.zip_file)
-        summary.show(1000, truncate=False)
-        merged.show(1000, truncate=False)
+        for outcome in (summary, merged):
+            outcome.show(max(1, outcome.count()), truncate=False)
     return 0
 
 

@@ -40,4 +40,4 @@ def timestamp_text(ts: Column) -> Column:
 def count_text(c: Column) -> Column:
     """Row-count text with thousands commas removed, as a number when only ASCII digits remain."""
     cleaned = F.regexp_replace(c, ",", "")
-    return F.when(cleaned.rlike(r"^[0-9]+$"), cleaned.try_cast("long"))
+    return F.when(cleaned.rlike(r"^[0-9]+\z"), cleaned.try_cast("long"))

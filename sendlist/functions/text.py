@@ -37,4 +37,4 @@ def safe_name(c: Column) -> Column:
 
 def digits_only(c: Column) -> Column:
     """True when the text is one or more ASCII digits."""
-    return F.coalesce(c.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]+\z"), F.lit(False))

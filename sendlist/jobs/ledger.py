@@ -140,14 +140,14 @@ def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     store = ledger_store(spark)
     folder = f"{store.root}/intake/run-{next_seq()}"
-    requests.join(P.validate_requests(requests), "id").write.parquet(f"{folder}/checked")
+    requests.select(*P.SPECIFICATION).join(P.validate_requests(requests), "id").write.parquet(f"{folder}/checked")
     checked = spark.read.parquet(f"{folder}/checked")
     valid = checked.filter(F.col("error").isNull())
     checked.filter(F.col("error").isNotNull()).select("id", "request_name", "error").write.parquet(f"{folder}/quarantine")
     P.normalize_requests(valid).write.parquet(f"{folder}/specs")
     P.initial_channel_rows(valid).write.parquet(f"{folder}/registered")
     registered = spark.read.parquet(f"{folder}/registered")
-    store.append_channels(registered.select(F.col("id").alias("request_id"), "channel", F.col("initial_status").alias("status")))
+    store.append_channels(registered.select(F.col("id").alias("request_id"), "channel", F.coalesce("initial_status", F.lit(P.QUEUED)).alias("status")))
     store.append_requests(valid.select(F.col("id").alias("request_id"), F.lit("inprogress").alias("overall_status")))
     return registered
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlist.functions.dates import cutoff_date
-from sendlist.session import new_work_dir
+from sendlist.session import shared_folder
+from sendlist.sources.tables import table_path
 from sendlist.streaming.latest import LatestMatchingTable, transaction_stream
 
 AS_OF = dt.date(2026, 6, 1)
@@ -17,13 +19,13 @@ AS_OF = dt.date(2026, 6, 1)
 def transactions_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the transaction feed as a stream; per e-mail keep the rows at its latest transaction at age 50 and over.
 
-    State and the streaming checkpoint live in a fresh folder under the
-    session's checkpoint root; the returned table is the committed result.
+    State and progress stay under the session's shared folder, one place per
+    data folder, so a restart reads only files that arrived since. The
+    returned table is the committed result.
     """
     cutoff = cutoff_date(50, AS_OF)
-    work = new_work_dir(spark, "transactions-stream")
+    work = shared_folder(spark, f"transactions-stream/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}")
     table = LatestMatchingTable(spark, f"{work}/state", lambda: F.col("dob") <= F.lit(cutoff))
-    source = transaction_stream(spark, data_dir, file_glob="transactions.parquet")
-    query = table.start(source, f"{work}/checkpoint")
+    query = table.start(transaction_stream(spark, table_path(data_dir, "transactions")), f"{work}/checkpoint")
     query.awaitTermination()
     return table.result()

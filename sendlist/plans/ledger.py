@@ -26,11 +26,16 @@ from sendlist.functions.display import count_text, format_size, percent, timesta
 from sendlist.functions.text import comma_items, digits_only, safe_name
 from sendlist.operators.sizing import bounded_count, maybe_broadcast
 from sendlist.schemas import CHANNEL_FIELDS, CHANNEL_RUNS, CHANNELS
-from sendlist.session import list_dirs
+from sendlist.sources.ledger import next_seq
 
 NOT_SELECTED = "NOT_SELECTED"
 COMPLETED_STATUS, NO_DATA_STATUS, FAILED_STATUS = "Completed", "No Data Retrieved", "Failed"
 PENDING = "Pending"
+QUEUED = "Queued"
+# The columns that specify a request; the others hold what its runs recorded.
+SPECIFICATION = (
+    "id", "request_name", "request_type", "client_name", "criteria_type", "comp_type", "channel", "criteria_value", "zip_file_path",
+)
 OVERALL = ("completed", "failed", "inprogress")
 # Operators who see every request.
 PRIVILEGED_USERS = ("admin", "ops_lead")
@@ -223,7 +228,7 @@ def dob_cutoffs(requests: DataFrame, as_of: dt.date) -> DataFrame:
     from sendlist.functions.dates import dob_cutoff
 
     value = F.trim(F.col("criteria_value"))
-    ok = (F.col("criteria_type") == F.lit("age")) & value.rlike(r"^[0-9]{1,3}$")
+    ok = (F.col("criteria_type") == F.lit("age")) & value.rlike(r"^[0-9]{1,3}\z")
     n = value.cast("int")
     return requests.filter(ok).select("id", n.alias("n"), dob_cutoff(n, F.lit(as_of)).alias("cutoff"))
 
@@ -277,6 +282,8 @@ def output_names(requests: DataFrame, run_date: dt.date) -> DataFrame:
 # -- statuses -----------------------------------------------------------------
 
 STATUS_ATTRIBUTES = ("status", "filename", "path", "row_count", "size_bytes")
+# A run opens each channel with one of these; what earlier runs recorded for it no longer holds.
+RUN_OPENINGS = (QUEUED, NOT_SELECTED)
 
 
 def current_status(
@@ -284,16 +291,23 @@ def current_status(
     keys: tuple[str, ...] = ("request_id", "channel"),
     attributes: tuple[str, ...] = STATUS_ATTRIBUTES,
     order: str = "seq",
+    openings: tuple[str, ...] = (),
 ) -> DataFrame:
     """Current state per key from an append-only update log: last write wins per attribute.
 
+    An update whose status is one of ``openings`` starts a new run, and
+    attributes set before the latest one are forgotten.
+
     An update that leaves an attribute NULL does not erase it; the attribute
     takes its value from the latest update that set it. One grouped
     aggregation with map-side partial aggregation, so a request with many
     updates is combined before the shuffle.
     """
-    latest = [F.max_by(F.col(a), F.when(F.col(a).isNotNull(), F.col(order))).alias(a) for a in attributes]
-    return updates.groupBy(*keys).agg(*latest, F.max(order).alias("last_seq"))
+    latest = [F.max(F.when(F.col(a).isNotNull(), F.struct(F.col(order).alias("at"), F.col(a).alias("value")))).alias(a) for a in attributes]
+    opened = F.max(F.when(F.col("status").isin(*openings), F.col(order))) if openings else F.lit(None)
+    state = updates.groupBy(*keys).agg(*latest, F.max(order).alias("last_seq"), opened.alias("opened"))
+    current = [F.when(F.col("opened").isNull() | (F.col(f"{a}.at") >= F.col("opened")), F.col(f"{a}.value")).alias(a) for a in attributes]
+    return state.select(*keys, *current, "last_seq")
 
 
 
@@ -308,29 +322,34 @@ def channel_status_rows(requests: DataFrame) -> DataFrame:
 def snapshot_channel_status(store) -> str:
     """Write the current channel status of ``store`` as a snapshot and return its folder.
 
-    The snapshot is named by the highest sequence number it covers; older
-    appends stay in place and later readers skip them.
+    The snapshot lists the append folders that it covers; older appends stay
+    in place and later readers skip them.
     """
-    current = current_status(store.channel_runs()).persist()
-    try:
-        top = current.agg(F.max("last_seq")).first()[0]
-        if top is None:
-            return ""
-        folder = f"{store.snapshot_path}/snap-{top}"
-        current.withColumnRenamed("last_seq", "seq").write.mode("overwrite").parquet(folder)
-        return folder
-    finally:
-        current.unpersist()
+    covered = store.committed_appends()
+    if not covered:
+        return ""
+    folder = f"{store.snapshot_path}/snap-{next_seq()}"
+    current = current_status(store.channel_runs(covered), openings=RUN_OPENINGS).withColumnRenamed("last_seq", "seq")
+    store.spark.createDataFrame([(name,) for name in covered], "name string").write.parquet(f"{folder}/covered")
+    current.write.parquet(f"{folder}/status")
+    return folder
 
 
 def current_channel_status(store) -> DataFrame:
-    """Current channel status from the newest snapshot plus only the appends made after it."""
-    snaps = [int(n.split("-", 1)[1]) for n in list_dirs(store.spark, store.snapshot_path) if n.startswith("snap-")]
+    """Current channel status from the newest complete snapshot plus only the appends that it does not cover.
+
+    Appends are told apart by folder, not by time: one that began before the
+    snapshot and ended after it still counts.
+    """
+    names = store.committed_appends()
+    snaps = sorted(store.committed(store.snapshot_path, "snap-*/status"), key=lambda path: int(path.split("snap-")[1].split("/")[0]))
     if not snaps:
-        return current_status(store.channel_runs())
-    top = max(snaps)
-    base = store.spark.read.schema(CHANNEL_RUNS).parquet(f"{store.snapshot_path}/snap-{top}")
-    return current_status(base.unionByName(store.channel_runs(after_seq=top)))
+        return current_status(store.channel_runs(names), openings=RUN_OPENINGS)
+    folder = snaps[-1].removesuffix("/status")
+    covered = {r["name"] for r in store.spark.read.parquet(f"{folder}/covered").collect()}
+    base = store.spark.read.schema(CHANNEL_RUNS).parquet(f"{folder}/status")
+    newer = store.channel_runs([n for n in names if n not in covered])
+    return current_status(base.unionByName(newer), openings=RUN_OPENINGS)
 
 
 def overall_from_runs(current: DataFrame) -> DataFrame:

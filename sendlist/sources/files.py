@@ -6,31 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sendlist.sources.delivery import read_delivery
+from sendlist.sources.delivery import NULL_LINE, read_delivery
 
 
 def clean_lines(spark: SparkSession, path: str, header_names: tuple[str, ...] = ("email", "md5hash")) -> DataFrame:
     """Cleaned lines of one-column list files under ``path`` (gzip is decompressed on read).
 
     Each line loses every double quote and its outer white space; lines empty
-    after that and header lines are dropped. Equal lines stay separate.
+    after that, header lines and marks of NULL are dropped. Equal lines stay separate.
     """
     text = spark.read.text(path)
     line = F.trim(F.regexp_replace(F.col("value"), r'"', ""), F.lit(" \t\r\n\f\u000b"))
     cleaned = text.select(line.alias("line"))
-    return cleaned.filter((F.col("line") != F.lit("")) & ~F.col("line").isin(*header_names))
+    return cleaned.filter((F.col("line") != F.lit("")) & ~F.col("line").isin(*header_names, NULL_LINE))
 
 
 def file_listing(spark: SparkSession, path: str, glob: str = "*.gz") -> DataFrame:
-    """(path, name, size_bytes, modified_at) for files under ``path``; contents are not read."""
+    """(uri, path, name, size_bytes, modified_at) for files under ``path``; contents are not read."""
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", True)
         .load(path)
-        .select("path", "length", "modificationTime")
+        .select(F.col("_metadata.file_path").alias("uri"), "path", "length", "modificationTime")
     )
     return listing.select(
+        F.col("uri"),
         F.col("path"),
         F.element_at(F.split(F.col("path"), "/"), -1).alias("name"),
         F.col("length").alias("size_bytes"),
@@ -46,12 +47,12 @@ def file_manifest(spark: SparkSession, path: str, schema: T.StructType | str) ->
     """
     rows = (
         read_delivery(spark, path, schema)
-        .select(F.col("_metadata.file_path").alias("path"))
-        .groupBy("path")
+        .select(F.col("_metadata.file_path").alias("uri"))
+        .groupBy("uri")
         .agg(F.count(F.lit(1)).alias("data_rows"))
     )
     files = file_listing(spark, path)
-    joined = files.join(rows, "path", "left")
+    joined = files.join(rows, "uri", "left")
     return joined.select(
         "name", "path", "size_bytes", F.coalesce(F.col("data_rows"), F.lit(0)).cast("long").alias("data_rows")
     )

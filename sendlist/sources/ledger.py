@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlist.schemas import CHANNEL_RUNS, LONG, STR, struct_of
-from sendlist.session import list_dirs
 
 REQUEST_RUNS = struct_of(
     ("request_id", LONG),
@@ -98,19 +97,24 @@ class LedgerStore:
         """Append a DataFrame of request updates (any subset of the columns; ``seq`` defaults to now)."""
         self._append(_conform(updates, REQUEST_RUNS), self.request_path, coalesce=False)
 
-    def channel_runs(self, after_seq: int | None = None) -> DataFrame:
-        """Channel updates; with ``after_seq`` only the append folders written after that sequence number.
-
-        Append folders are chosen by name (a metadata listing), so reading the
-        updates since a snapshot does not touch older files.
-        """
-        if after_seq is None:
+    def channel_runs(self, appends: list[str] | None = None) -> DataFrame:
+        """Channel updates; with ``appends`` only those of the named append folders."""
+        if appends is None:
             return self.spark.read.schema(CHANNEL_RUNS).option("recursiveFileLookup", True).parquet(self.channel_path)
-        names = [n for n in list_dirs(self.spark, self.channel_path) if n.startswith("update-")]
-        newer = [f"{self.channel_path}/{n}" for n in names if int(n.split("-", 1)[1]) > after_seq]
-        if not newer:
+        if not appends:
             return self.spark.createDataFrame([], CHANNEL_RUNS)
-        return self.spark.read.schema(CHANNEL_RUNS).parquet(*newer)
+        return self.spark.read.schema(CHANNEL_RUNS).parquet(*[f"{self.channel_path}/{n}" for n in appends])
+
+    def committed(self, folder: str, pattern: str) -> list[str]:
+        """Folders under ``folder`` that fit ``pattern`` and whose write has ended."""
+        jvm = self.spark.sparkContext._jvm
+        marks = jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}/_SUCCESS")
+        found = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+        return [status.getPath().getParent().toString() for status in found or []]
+
+    def committed_appends(self) -> list[str]:
+        """Names of the append folders of channel updates whose write has ended."""
+        return sorted(path.rsplit("/", 1)[1] for path in self.committed(self.channel_path, "update-*"))
 
     @property
     def snapshot_path(self) -> str:
