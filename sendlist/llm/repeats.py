@@ -31,7 +31,7 @@ NAME = 24
 # What Spark puts in place of bytes that are no character.
 BROKEN = "\ufffd"
 # Texts are hashed in groups of about this many bytes; one longer text is a group of its own.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
 _FACTORS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
 
 
@@ -57,7 +57,8 @@ class Windows:
         for size, a, b in ((2, 1, 1), (4, 2, 2), (8, 4, 4), (16, 8, 8), (NAME, 16, 8), (48, NAME, NAME), (WINDOW, 48, 2)):
             count = max(0, len(codes) - size + 1)
             h[size] = _join(h[a][:count], h[b][a : a + count])
-        names, span, wanted = h[NAME], 1, WINDOW - NAME + 1
+        names, hashes, span, wanted = h[NAME], h[WINDOW], 1, WINDOW - NAME + 1
+        del h
         while span < wanted:  # smallest hash among the next ``span`` places
             step = min(span, wanted - span)
             names = np.minimum(names[: len(names) - step], names[step:])
@@ -68,7 +69,7 @@ class Windows:
         np.add.at(inside, (self.ends - lengths)[valid], 1)
         np.add.at(inside, (self.ends - WINDOW + 1)[valid], -1)
         self.at = np.flatnonzero(np.cumsum(inside)[:n])
-        self.hashes, names = h[WINDOW][self.at].view(np.int64), names[self.at]
+        self.hashes, names = hashes[self.at].view(np.int64), names[self.at]
         # A segment ends with its name, its text, or after 50 windows: then the first and the last window cover it.
         new = np.ones(len(self.at), dtype=bool)
         new[1:] = (names[1:] != names[:-1]) | (np.diff(self.at) != 1)

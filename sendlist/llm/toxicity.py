@@ -46,7 +46,7 @@ TRAIN_TEXTS = 2_000
 TRAIN_CHARS = 10_000
 THRESHOLD = 0.7
 # A cache that grows past this many entries is emptied; that costs time, never results.
-CACHE_ENTRIES = 800_000
+CACHE_ENTRIES = 400_000
 
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +57,7 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
     lengths = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
     ends = np.cumsum(lengths)
-    word, place = np.repeat(np.arange(len(words)), lengths), np.arange(len(codes))
+    word, place = np.repeat(np.arange(len(words), dtype=np.int32), lengths), np.arange(len(codes))
     left = ends[word] - place
     mark = np.power(HASH_BASE, (lengths[word] - left).astype(np.uint64))
     owners, hashes = [np.arange(len(words))], [np.add.reduceat(codes * mark, ends - lengths) if len(words) else codes]
@@ -68,7 +68,7 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             value = value * HASH_BASE + codes[starts + i]
         owners.append(word[starts])
         hashes.append(value)
-    return np.concatenate(owners), (np.concatenate(hashes) * HASH_SPREAD >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    return np.concatenate(owners, dtype=np.int32), (np.concatenate(hashes) * HASH_SPREAD >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
 class _Links:
@@ -125,7 +125,8 @@ def train(texts: list[str], toxic: list[int], weights: list[float], epochs: int
     common = np.bincount(bucket, weights=in_texts[owner], minlength=BUCKETS) >= max(3, MIN_SHARE * len(texts))
     used, compact = np.unique(bucket[common[bucket]], return_inverse=True)
     sizes = np.bincount(owner, minlength=len(vocabulary))
-    in_words = _Links(owner[common[bucket]], compact, 1 / sizes[owner[common[bucket]]], len(vocabulary), len(used))
+    owner = owner[common[bucket]]
+    in_words = _Links(owner, compact.astype(np.int32), 1 / sizes[owner], len(vocabulary), len(used))
     in_docs = _Links(doc, word, count, len(texts), len(vocabulary))
 
     rng = np.random.default_rng(seed)

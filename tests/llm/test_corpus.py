@@ -98,7 +98,7 @@ def test_repeated_passages(docs):
 
 
 def test_cuts_inside_characters_keep_the_rest(spark):
-    rows = spark.createDataFrame([(1, "é" * 30 + "a" * 60), (2, "è" + "é" * 29 + "a" * 60 + " tail")], "doc_id bigint, text string")
+    rows = spark.createDataFrame([(1, "é" * 30 + "a" * 60), (2, "ũ" + "é" * 29 + "a" * 60 + " tail")], "doc_id bigint, text string")
     assert [r.text for r in repeats.remove_repeats(rows).orderBy("doc_id").collect()][1] == " tail"
 
 
