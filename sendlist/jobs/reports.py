@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sendlist.functions.text import trim_email
@@ -87,6 +87,37 @@ def request_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(request_id, run_no, channel, step, status, entered_at, seconds): the statuses each run went through.
+
+    Neighbouring updates of equal status are one stay, so a retried write adds
+    nothing. ``seconds`` lasts until the next status and is NULL for the last.
+    Both windows share one shuffle; a window holds one channel of one run.
+    """
+    updates = Tables(spark, data_dir).channel_updates.filter(F.col("status").isNotNull())
+    order = Window.partitionBy("request_id", "run_no", "channel").orderBy("updated_at", "update_id")
+    stays = updates.withColumn("_before", F.lag("status").over(order)).filter(~F.col("_before").eqNullSafe(F.col("status")))
+    left_at = F.lead("updated_at").over(order)
+    return stays.select(
+        "request_id",
+        "run_no",
+        "channel",
+        F.row_number().over(order).cast("int").alias("step"),
+        "status",
+        F.col("updated_at").alias("entered_at"),
+        (F.timestamp_diff("MICROSECOND", F.col("updated_at"), left_at) / 1e6).alias("seconds"),
+    )
+
+
+_RUN_ORDER = "(PARTITION BY request_id, run_no, channel ORDER BY updated_at, update_id)"
+REQUEST_RUN_HISTORY_SQL = (
+    f"SELECT request_id, run_no, channel, CAST(row_number() OVER {_RUN_ORDER} AS INTEGER) AS step, status, "
+    f"updated_at AS entered_at, (epoch_us(lead(updated_at) OVER {_RUN_ORDER}) - epoch_us(updated_at)) / 1e6 AS seconds "
+    f"FROM (SELECT *, lag(status) OVER {_RUN_ORDER} AS before FROM channel_updates WHERE status IS NOT NULL) "
+    "WHERE before IS DISTINCT FROM status"
+)
+
+
 def account_spread(pairs: DataFrame) -> DataFrame:
     """(accounts, emails): how many e-mails sit under exactly that many cleaned sending accounts.
 

@@ -35,6 +35,7 @@ FEED_ACCOUNTS = struct_of(("feedid", LONG), ("account_name", STR))
 EMAIL_PROFILES = struct_of(("email_address", STR))
 RESPONDERS = struct_of(("email", STR))
 ZIP_LIST = struct_of(("zip_code", STR))
+ZIP_UPLOADS = struct_of(("request_id", LONG), ("line_no", LONG), ("zip_code", STR))
 USERS = struct_of(("id", LONG), ("username", STR), ("created_at", TS))
 
 # The five channels in their fixed order; each owns six ledger columns.
@@ -77,6 +78,18 @@ REQUESTS = struct_of(
     ("finished_at", TS),
 )
 
+# The log to which runs append each channel's status.
+CHANNEL_UPDATES = struct_of(
+    ("update_id", LONG),
+    ("request_id", LONG),
+    ("run_no", INT),
+    ("channel", STR),
+    ("status", STR),
+    ("ftp", STR),
+    ("row_count", LONG),
+    ("updated_at", TS),
+)
+
 # Long form of one channel's progress: one row per appended update.
 CHANNEL_RUNS = struct_of(
     ("request_id", LONG),
@@ -108,6 +121,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "email_profiles": EMAIL_PROFILES,
     "responders": RESPONDERS,
     "zip_list": ZIP_LIST,
+    "zip_uploads": ZIP_UPLOADS,
     "users": USERS,
     "requests": REQUESTS,
+    "channel_updates": CHANNEL_UPDATES,
 }
