@@ -11,9 +11,11 @@ the smallest value for null) and token count (uint32), then the ids (uint32).
 
 from __future__ import annotations
 
+import itertools
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 
@@ -33,6 +35,8 @@ from sendlist.session import new_work_dir
 
 END_ID = 2
 FRAME_TOKENS = 1 << 18
+# Words that the tokenizer encodes as one text.
+WORDS_AT_ONCE = 1000
 HEADER = struct.Struct("<IQ")
 NULL_ID = -(2**63)
 INDEX = "doc_id bigint, part int, file string, frame int, slot int, n_tokens bigint"
@@ -48,9 +52,28 @@ class TextTokenizer:
         self._words = WordEncoder(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        # A space and letters are one word wherever they stand, so such words are encoded many at a time.
+        plain = [w for w in words if w[0] == " " and w[1:].isalpha()]
+        known = dict(zip(plain, self._encode_joined(plain)))
+        rest = [w for w in words if w not in known]
+        known.update(zip(rest, self._encode_single(rest)))
+        return map(known.__getitem__, words)
+
+    def _encode_joined(self, words: list[str]) -> Iterator[bytes]:
+        parts = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        for part in parts:
+            encoding = self._tokenizer.encode("".join(part), add_special_tokens=False)
+            ends = 4 * np.cumsum(np.bincount(np.array(encoding.word_ids, dtype=np.int64)))
+            if len(ends) == len(part):
+                ids = np.array(encoding.ids, dtype="<u4").tobytes()
+                yield from (ids[a:b] for a, b in itertools.pairwise([0, *ends.tolist()]))
+            else:  # the tokenizer knows a letter that Python does not, or the reverse
+                yield from self._encode_single(part)
+
+    def _encode_single(self, words: list[str]) -> Iterator[bytes]:
         for start in range(0, len(words), 10_000):
             for encoding in self._tokenizer.encode_batch_fast(words[start : start + 10_000], add_special_tokens=False):
-                yield np.array(encoding.ids, dtype="<u4").tobytes()
+                yield array("I", encoding.ids).tobytes()
 
     def encode(self, texts: pa.StringArray) -> Iterator[bytes]:
         """The ids of every text, as little-endian 32-bit integers."""

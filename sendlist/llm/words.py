@@ -69,7 +69,7 @@ class WordEncoder:
     def _lookup(self, stretches: list[str], heads: list[list[str]]) -> list[bytes]:
         """Ids of each stretch with a space before it, then of each list of words."""
         new = {s: [f" {s}"] if s.isalpha() else self._split(f" {s}") for s in stretches if s not in self._after_space}
-        words = list(set().union(*heads, *new.values()) - self._words.keys())
+        words = [w for w in set().union(*heads, *new.values()) if w not in self._words]
         if words:
             self._words.update(zip(words, self._encode_words(words)))
         known = self._words.__getitem__
