@@ -1,9 +1,10 @@
 """Licence scans by sentence rules.
 
-Every sentence of a text is normalised and looked up among known licence
-sentences; what remains is a short sequence of sentence identifiers. Ordered
-rules then say which sequences make which licence. Everything is column
-expressions: no shuffle, and only texts that mention a licence are split.
+The sentences of a text are normalised and searched for known licence
+sentences, whatever the layout; what remains is a short sequence of sentence
+identifiers. Ordered rules then say which sequences make which licence.
+Everything is column expressions: no shuffle, and only texts that mention a
+licence are split.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ LICENSE_NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0", "Apache 2.0"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2", "GPL-2.0"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3", "GPL-3.0"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2", "GNU Library General Public License v2.0", "LGPL-2.0"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1", "LGPL-2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3", "LGPL-3.0"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "AGPLv3", "AGPL-3.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License", "BSD-2-Clause"],
@@ -34,7 +37,7 @@ LICENSE_NAMES = {
     "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0", "CC-BY-ND-4.0"],
 }
 
-# Sentences of the licence texts, by identifier, as SENTENCE_END cuts them.
+# Sentences of the licence texts, by identifier, without the parts that differ between copies, such as the holder's name.
 LICENSE_SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
@@ -44,11 +47,15 @@ LICENSE_SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
-    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
-    "gpl-2-or-later": "either version 2 of the License, or (at your option) any later version.",
-    "gpl-3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "bsd-names": "be used to endorse or promote products derived from this software without specific prior written permission.",
+    "gpl-terms": "under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "library-gpl-terms": "under the terms of the GNU Library General Public License as published by the Free Software Foundation",
+    "lgpl-terms": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "agpl-terms": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "version-2": "version 2 of the License",
+    "version-2.1": "version 2.1 of the License",
+    "version-3": "version 3 of the License",
+    "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
 # Which sequences of sentence identifiers make a licence. A sequence is used
@@ -60,24 +67,36 @@ SEQUENCE_RULES = [
     (["apache-grant", "apache-use"], "Apache-2.0"),
     (["apache-grant"], "Apache-2.0"),
     (["isc-grant"], "ISC"),
-    (["gpl-terms", "gpl-2-or-later"], "GPL-2.0"),
-    (["gpl-3-or-later"], "GPL-3.0"),
+    (["gpl-terms", "version-2"], "GPL-2.0"),
+    (["gpl-terms", "version-3"], "GPL-3.0"),
+    (["library-gpl-terms", "version-2"], "LGPL-2.0"),
+    (["lgpl-terms", "version-2.1"], "LGPL-2.1"),
+    (["lgpl-terms", "version-3"], "LGPL-3.0"),
+    (["agpl-terms", "version-3"], "AGPL-3.0"),
     (["mpl-terms"], "MPL-2.0"),
 ]
 
-# Every known sentence and notice holds one of these words; other sentences are skipped.
+# Words before the licence name of a notice.
+NOTICES = ["licensed under", "released under", "distributed under", "available under", "spdx license identifier"]
+# Every known sentence and notice holds one of these words; other texts are skipped.
 MENTION = r"(?i)licen[cs]|released under|distributed under|redistribut|permission"
-SENTENCE_END = r"(?<=[.!?;])\s+|\n\s*\n"
+# A line without letters and digits, such as an empty line of a comment block, ends a sentence too.
+SENTENCE_END = r"(?<=[.!?;])\s+|\n[^\p{L}\p{N}]*\n"
 
 
 def _plain(text: Column) -> Column:
     """Lower-case words with single spaces; points and plus signs count inside words only."""
-    return F.trim(F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.+]|[.+](?![\p{L}\p{N}]))+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.+]|[.+](?![\p{L}\p{N}]))++", " "))
+
+
+def _plain_name(text: str) -> str:
+    """What ``_plain`` makes of a known sentence or name."""
+    return " ".join(re.findall(r"[^\W_]+(?:[.+][^\W_]+)*", text.lower()))
 
 
 def _lookup(names: dict[str, str]) -> Column:
     """A constant map from normalised text to identifier."""
-    return F.map_from_arrays(F.array(*[_plain(F.lit(k)) for k in names]), F.array(*[F.lit(v) for v in names.values()]))
+    return F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
 
 
 def license_sentences(text: Column) -> Column:
@@ -87,18 +106,21 @@ def license_sentences(text: Column) -> Column:
     ``=`` and the SPDX identifier. Null, empty and unlicensed texts give an
     empty array.
     """
-    texts = _lookup({text: name for name, text in LICENSE_SENTENCES.items()})
-    spdx = {" ".join(re.findall(r"[^\W_]+(?:[.+][^\W_]+)*", n.lower())): i for i, names in LICENSE_NAMES.items() for n in names}
-    names = F.create_map(*[F.lit(x) for pair in spdx.items() for x in pair])
-    longest_first = "|".join(re.escape(n) for n in sorted(spdx, key=len, reverse=True))
-    notice = rf"(?:(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?|spdx license identifier )({longest_first})(?![^ ])"
-
-    def identify(sentence: Column) -> Column:
-        plain = _plain(sentence)
-        return F.coalesce(F.try_element_at(texts, plain), F.concat(F.lit("="), F.try_element_at(names, F.regexp_extract(plain, notice, 1))))
-
-    mentions = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(MENTION))
-    found = F.filter(F.transform(mentions, identify), lambda i: i.isNotNull())
+    texts = {_plain_name(sentence): name for name, sentence in LICENSE_SENTENCES.items()}
+    spdx = {_plain_name(n): i for i, names in LICENSE_NAMES.items() for n in names}
+    name = rf"(?<![^ ])(?:{'|'.join(re.escape(n) for n in sorted(spdx, key=len, reverse=True))})(?![^ ])"
+    notice = rf"(?:{'|'.join(NOTICES)}) (?:the )?(?:terms of the )?{name}"
+    # Layouts break sentences at other places, so a known sentence may run across the bars between sentences; a notice may not.
+    known = "|".join("[ |]+".join(map(re.escape, t.split())) for t in texts)
+    pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{known})(?![\p{{L}}\p{{N}}])|{notice}"
+
+    def identify(match: Column) -> Column:
+        sentence = F.try_element_at(_lookup(texts), F.regexp_replace(match, "[ |]+", " "))
+        named = F.transform(F.regexp_extract_all(match, F.lit(name), F.lit(0)), lambda n: F.concat(F.lit("="), F.try_element_at(_lookup(spdx), n)))
+        return F.when(sentence.isNotNull(), F.array(sentence)).otherwise(named)
+
+    plain = F.array_join(F.transform(F.split(text, SENTENCE_END), _plain), " | ")
+    found = F.flatten(F.transform(F.regexp_extract_all(plain, F.lit(pattern), F.lit(0)), identify))
     return F.when(text.rlike(MENTION), found).otherwise(F.array().cast("array<string>"))
 
 

@@ -145,6 +145,35 @@ def test_licenses(spark):
     assert found == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: [], 6: ["Apache-2.0"]}
 
 
+def test_licenses_in_any_layout(spark):
+    known = licenses.LICENSE_SENTENCES
+    mit = f"The MIT License\n\nCopyright (c) 2020 A. Holder\n\n{known['mit-grant']}\n\n{known['mit-notice']}"
+    names = "Neither the name of Example Inc. nor the names of its contributors may " + known["bsd-names"]
+    bsd = f"{known['bsd-grant']}\n1. {known['bsd-source']}\n2. {known['bsd-binary']}\n"
+    header = "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    texts = {
+        mit.replace("\n\n", " "): ["MIT"],
+        mit.replace("\n\n", "\n"): ["MIT"],
+        "# " + mit.replace(", ", ",\n").replace("\n", "\n# "): ["MIT"],
+        "// " + mit.replace("\n", "\n// "): ["MIT"],
+        mit.replace(" ", "\n\n"): ["MIT"],
+        bsd: ["BSD-2-Clause"],
+        f"{bsd}3. {names}": ["BSD-3-Clause"],
+        "/*\n * " + f"{bsd}3. {names}".replace("\n", "\n * "): ["BSD-3-Clause"],
+        header.format(";", "General Public License", ";", "2"): ["GPL-2.0"],
+        header.format(":", "General Public License", ",", "3"): ["GPL-3.0"],
+        header.format(";", "General Public License", ";", "3"): ["GPL-3.0"],
+        header.format(";", "Lesser General Public License", ";", "2.1"): ["LGPL-2.1"],
+        header.format(":", "Lesser General Public License", ",", "3"): ["LGPL-3.0"],
+        header.format(":", "Affero General Public License", ",", "3"): ["AGPL-3.0"],
+        "-" * 50_000 + "." * 50_000 + " Released under the MIT License.": ["MIT"],
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [r.licenses for r in sorted(found)] == list(texts.values())
+    alone = licenses.scan_licenses(spark.createDataFrame(list(known.items()), "doc_id string, text string")).collect()
+    assert all(r.sentences == [r.doc_id] for r in alone)
+
+
 def test_packing_pads_least_and_keeps_the_budget(docs):
     rng = random.Random(5)
     lengths = np.array(sorted(rng.sample(range(1, 60), 12)))
