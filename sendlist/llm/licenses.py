@@ -76,10 +76,11 @@ SEQUENCE_RULES = [
     (["mpl-terms"], "MPL-2.0"),
 ]
 
-# Words before the licence name of a notice.
-NOTICES = ["licensed under", "released under", "distributed under", "available under", "spdx license identifier"]
-# Every known sentence and notice holds one of these words; other texts are skipped.
-MENTION = r"(?i)licen[cs]|released under|distributed under|redistribut|permission"
+# Words before the licence names of a notice, and those that may stand before each name.
+NOTICES = ["licensed under", "released under", "distributed under", "available under", "modify it under", "spdx license identifier"]
+JOINTS = r"(?:(?:the|terms|of|either|both|under|and|or) )*"
+# Every known sentence and notice holds one of these; other texts are skipped.
+MENTION = "(?i)" + "|".join(["licen[cs]", "redistribut", "permission", *(n.replace(" ", r"[^\p{L}\p{N}]+") for n in NOTICES)])
 # A line without letters and digits, such as an empty line of a comment block, ends a sentence too.
 SENTENCE_END = r"(?<=[.!?;])\s+|\n[^\p{L}\p{N}]*\n"
 
@@ -102,14 +103,14 @@ def _lookup(names: dict[str, str]) -> Column:
 def license_sentences(text: Column) -> Column:
     """Identifiers of the known licence sentences in ``text``, in order.
 
-    A notice that names a licence ("Released under the MIT License.") gives
-    ``=`` and the SPDX identifier. Null, empty and unlicensed texts give an
-    empty array.
+    A notice that names licences ("Released under the MIT License or the
+    Apache License 2.0.") gives ``=`` and the SPDX identifier of each. Null,
+    empty and unlicensed texts give an empty array.
     """
     texts = {_plain_name(sentence): name for name, sentence in LICENSE_SENTENCES.items()}
     spdx = {_plain_name(n): i for i, names in LICENSE_NAMES.items() for n in names}
     name = rf"(?<![^ ])(?:{'|'.join(re.escape(n) for n in sorted(spdx, key=len, reverse=True))})(?![^ ])"
-    notice = rf"(?:{'|'.join(NOTICES)}) (?:the )?(?:terms of the )?{name}"
+    notice = rf"(?:{'|'.join(NOTICES)}) {JOINTS}{name}(?: {JOINTS}{name})*"
     # Layouts break sentences at other places, so a known sentence may run across the bars between sentences; a notice may not.
     known = "|".join("[ |]+".join(map(re.escape, t.split())) for t in texts)
     pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{known})(?![\p{{L}}\p{{N}}])|{notice}"

@@ -174,6 +174,20 @@ def test_licenses_in_any_layout(spark):
     assert all(r.sentences == [r.doc_id] for r in alone)
 
 
+def test_license_notices(spark):
+    texts = {
+        "This data set is available under CC BY 4.0.": ["CC-BY-4.0"],
+        "This data set is available\n# under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under the MIT License or the Apache License 2.0": ["Apache-2.0", "MIT"],
+        "Released under MIT, ISC and Apache-2.0.": ["Apache-2.0", "ISC", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "Released under the MIT License. ISC is something else.": ["MIT"],
+        "Released under the Apache License 2.0 by people at MIT.": ["Apache-2.0"],
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [r.licenses for r in sorted(found)] == list(texts.values())
+
+
 def test_packing_pads_least_and_keeps_the_budget(docs):
     rng = random.Random(5)
     lengths = np.array(sorted(rng.sample(range(1, 60), 12)))
