@@ -1,11 +1,13 @@
 """Near duplicates among embeddings by navigable small-world graphs.
 
-The vectors are dealt over shards by a hash of their identifier and every
-shard gets a hierarchical graph. Every vector then queries every shard. A
+Equal vectors are one class from the start, as a graph cannot tell them apart.
+The classes are dealt over shards by a hash of their identifier and every
+shard gets a hierarchical graph. Every class then queries every shard. A
 query widens its beam until the beam reaches beyond the similarity asked for,
 and an audit against exact neighbours of a sample widens all beams until
-enough links are found. Found links are verified in double precision and
-connected links make a component.
+enough links are found. Where even wide beams miss links, as among very many
+almost equal vectors, all vectors are compared. Found links are verified in
+double precision and connected links make a component.
 """
 
 from __future__ import annotations
@@ -30,8 +32,11 @@ LEAST_SHARDS = 4
 NEIGHBOURS = 16
 BUILD_BEAM = 40
 BEAM = 32
+WIDEST_BEAM = 512
 LEVEL_RATIO = 16
 BATCH = 512
+# Vectors of a shard that a batch of queries is compared with at once.
+BLOCK = 8192
 AUDIT_VECTORS = 256
 AUDIT_RECALL = 0.98
 
@@ -179,8 +184,17 @@ def _build(folder: str):
     return build
 
 
+def _all_within(queries: np.ndarray, vectors: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """What ``SmallWorld.within`` looks for, by comparing every query with every vector."""
+    pairs = []
+    for first in range(0, len(vectors), BLOCK):
+        query, found = np.nonzero(queries @ vectors[first : first + BLOCK].T >= similarity)
+        pairs.append((query, found + first))
+    return tuple(map(np.concatenate, zip(*pairs)))
+
+
 def _search(folder: str, files: list[str], similarity: float, beam: int):
-    """Looks up every vector of a partition in one shard after another."""
+    """Looks up every vector of a partition in one shard after another; beyond the widest beam without the graphs."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
@@ -194,7 +208,11 @@ def _search(folder: str, files: list[str], similarity: float, beam: int):
             exact, owners = shard["vectors"], shard["ids"]
             graph = SmallWorld(exact.astype(np.float32), [shard[k] for k in sorted(k for k in shard if k.startswith("level"))])
             for start in range(0, len(ids), BATCH):
-                query, found = graph.within(vectors[start : start + BATCH].astype(np.float32), similarity - 1e-5, beam)
+                queries = vectors[start : start + BATCH]
+                if beam > WIDEST_BEAM:
+                    query, found = _all_within(queries, exact, similarity - 1e-5)
+                else:
+                    query, found = graph.within(queries.astype(np.float32), similarity - 1e-5, beam)
                 query = query + start
                 linked = np.einsum("ed,ed->e", vectors[query], exact[found]) >= similarity
                 a, b = ids[query[linked]], owners[found[linked]]
@@ -228,7 +246,7 @@ def near_links(vectors: DataFrame, similarity: float) -> DataFrame:
     spread = vectors.repartition("id")
     while True:
         links = stage(spread.mapInArrow(_search(folder, files, similarity, beam), "a bigint, b bigint").distinct(), "vector-links")
-        if audit.join(links, ["a", "b"]).count() >= AUDIT_RECALL * expected or beam > SHARD_VECTORS:
+        if audit.join(links, ["a", "b"]).count() >= AUDIT_RECALL * expected or beam > WIDEST_BEAM:
             return links
         beam *= 2
 
@@ -242,10 +260,17 @@ def near_groups(df: DataFrame, similarity: float = SIMILARITY, id_col: str = "ve
     with nothing, nor do rows without identifier. Identifiers must be unique
     and vectors of one length.
     """
-    vectors = stage(_unit_vectors(df, id_col, vector_col), "unit-vectors")
-    links = near_links(vectors, similarity)
-    counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    found = counts.join(components(links), "id")
+    digest = F.sha2(F.array_join(F.col("vector").cast("array<string>"), " "), 256)
+    vectors = stage(_unit_vectors(df, id_col, vector_col).withColumn("digest", digest), "unit-vectors")
+    classes = vectors.groupBy("digest").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    classes = stage(classes, "vector-classes")
+    links = near_links(classes.select(F.col("rep").alias("id"), "vector"), similarity)
+    both = links.union(links.select("b", "a")).toDF("rep", "other")
+    others = both.join(classes.select(F.col("rep").alias("other"), "copies"), "other").groupBy("rep").agg(F.sum("copies").alias("others"))
+    near = classes.join(others, "rep", "left").join(components(links).withColumnRenamed("id", "rep"), "rep", "left").select(
+        "digest", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("component")
+    )
+    found = vectors.select("id", "digest").join(near, "digest")
     return df.select(F.col(id_col).alias("id")).join(found, "id", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

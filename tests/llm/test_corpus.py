@@ -217,6 +217,16 @@ def test_near_vectors(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
 
 
+@pytest.mark.parametrize("noise", [0, 1e-12])
+def test_large_groups_of_equal_vectors_link_completely(spark, noise):
+    rng = np.random.default_rng(4)
+    same = np.repeat(rng.normal(size=(1, 16)), 1200, axis=0) + rng.normal(size=(1200, 16)) * noise
+    vectors = np.concatenate([same, same[:1] + 0.01, -same[:1]])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {tuple(r) for r in embeddings.near_groups(rows).collect()}
+    assert found == {*((i, 1200, 0, i == 0) for i in range(1201)), (1201, 0, 1201, True)}
+
+
 def test_components(spark):
     edges = [(i + 1, i) for i in range(20)] + [(30, 31), (31, 32), (40, 40)]
     found = dict(components.components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
