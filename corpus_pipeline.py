@@ -7,7 +7,7 @@ documents of a folder of tables:
 2. exact_dedup: keep one document of each text
 3. near_dedup: keep one document of each group of near copies
 4. repeats: cut passages that an earlier document already holds
-5. packing: batches of documents of similar length
+5. packing: batches of documents with similar numbers of tokens
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every remaining document with its training batch."""
-    return packing.pack(docs, packing.word_count(F.col("text")))
+    return packing.pack_texts(docs)
 
 
 STAGES = [

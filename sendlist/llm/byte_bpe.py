@@ -180,6 +180,20 @@ def encode_texts(df: DataFrame, ranks: Broadcast, id_col: str = "doc_id", text_c
     return rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, token_ids array<int>").withColumnRenamed("id", id_col)
 
 
+def count_tokens(df: DataFrame, ranks: Broadcast, text_col: str = "text") -> DataFrame:
+    """``df`` with each text's number of token ids in place of its column ``n_tokens``, if any."""
+    rows = df.drop("n_tokens")
+    schema = rows.withColumn("n_tokens", F.lit(0).cast("bigint")).schema
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _model(ranks.value)[1]
+        for batch in batches:
+            counts = pa.array(encoder.count(batch.column(text_col)), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, counts], names=[*batch.schema.names, "n_tokens"])
+
+    return rows.mapInArrow(count, schema)
+
+
 def decode_ids(df: DataFrame, ranks: Broadcast, ids_col: str = "token_ids") -> DataFrame:
     """``df`` with the decoded bytes of ``ids_col`` in place of its column ``decoded``, if any."""
     rows = df.drop("decoded")

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sendlist.llm.tables import load
+from sendlist.llm.byte_bpe import count_tokens, load_ranks
+from sendlist.llm.tables import load, stage
 
 BUCKETS = 16
 BATCH_TOKENS = 65_536
@@ -27,7 +28,7 @@ SPLIT_ROWS = 20_000
 
 
 def word_count(text: Column) -> Column:
-    """Number of white-space separated tokens; 0 for null and empty texts."""
+    """Number of white-space separated words; 0 for null and empty texts."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("bigint")
 
 
@@ -116,7 +117,16 @@ def pack(df: DataFrame, length: Column, id_col: str = "doc_id", buckets: int = B
     )
 
 
+def pack_texts(df: DataFrame) -> DataFrame:
+    """``pack`` for rows with ``doc_id`` and ``text``, by each text's number of byte-level BPE tokens.
+
+    The counted rows are written once, as packing reads them twice.
+    """
+    return pack(stage(count_tokens(df, load_ranks(df.sparkSession)), "token-counts"), F.col("n_tokens"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch and slot of every document, by its number of words."""
-    documents = load(spark, data_dir, "documents")
-    return pack(documents.select("doc_id", word_count(F.col("text")).alias("words")), F.col("words")).drop("words")
+    """The batch and slot of every document, by its number of tokens."""
+    documents = load(spark, data_dir, "documents").select("doc_id", "text")
+    counted = stage(count_tokens(documents, load_ranks(spark)).drop("text"), "token-counts")
+    return pack(counted, F.col("n_tokens"))

@@ -38,12 +38,33 @@ class WordEncoder:
 
         Null texts have no ids.
         """
+        return map(self._encode_group, self._groups(texts))
+
+    def _groups(self, texts: pa.StringArray) -> Iterator[pa.StringArray]:
         groups = pc.cumulative_sum(pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())).to_numpy() // GROUP_BYTES
         for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(groups)) + 1):
             if len(group):
-                yield self._encode_group(pc.fill_null(texts.slice(group[0], len(group)), ""))
+                yield pc.fill_null(texts.slice(group[0], len(group)), "")
+
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """Each text's number of ids, without putting the ids together."""
+        return np.concatenate([np.zeros(0, np.int64), *(self._count_group(group) for group in self._groups(texts))])
+
+    def _count_group(self, texts: pa.StringArray) -> np.ndarray:
+        _, lengths, codes, firsts = self._code_group(texts)
+        return np.add.reduceat(lengths[codes], firsts)
 
     def _encode_group(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths, codes, firsts = self._code_group(texts)
+        starts = np.cumsum(lengths) - lengths
+        flat, sizes = np.frombuffer(b"".join(ids), dtype="<i4"), lengths[codes]
+        ends = np.cumsum(sizes)
+        places = np.repeat(starts[codes] - (ends - sizes), sizes) + np.arange(ends[-1])
+        before = np.concatenate([[0], ends])[np.append(firsts, len(codes))]
+        return flat[places], np.diff(before)
+
+    def _code_group(self, texts: pa.StringArray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of distinct stretches and their numbers, the stretches of all texts in a row, and where each text starts."""
         # No match of the pattern spans a single space that follows another
         # character than white space, so texts are split there first: the
         # stretches between spaces repeat and are looked up whole. Texts with
@@ -58,13 +79,7 @@ class WordEncoder:
         codes[firsts] = len(coded.dictionary) + np.arange(len(heads))
         ids = self._lookup(coded.dictionary.to_pylist(), [self._split(head) for head in heads])
 
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.cumsum(lengths) - lengths
-        flat, sizes = np.frombuffer(b"".join(ids), dtype="<i4"), lengths[codes]
-        ends = np.cumsum(sizes)
-        places = np.repeat(starts[codes] - (ends - sizes), sizes) + np.arange(ends[-1])
-        before = np.concatenate([[0], ends])[np.append(firsts, len(codes))]
-        return flat[places], np.diff(before)
+        return ids, np.fromiter(map(len, ids), np.int64, len(ids)) // 4, codes, firsts
 
     def _lookup(self, stretches: list[str], heads: list[list[str]]) -> list[bytes]:
         """Ids of each stretch with a space before it, then of each list of words."""

@@ -203,6 +203,16 @@ def test_packing_pads_least_and_keeps_the_budget(docs):
         assert all(r.n_tokens <= r.bucket_length for r in batch)
 
 
+def test_packing_counts_tokens(spark, docs, scratch):
+    with open(f"{TOKENIZERS}/byte_bpe_50k.tiktoken", "rb") as file:
+        ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in file)}
+    public = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    want = {i: len(public.encode_ordinary(t or "")) for i, t in _texts()}
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    for rows in (packing.packed_documents(spark, scratch), corpus_pipeline.pack_batches(spark, docs, scratch)):
+        assert {r.doc_id: r.n_tokens for r in rows.collect()} == want
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     centres = np.repeat(rng.normal(size=(60, 16)), 12, axis=0)
