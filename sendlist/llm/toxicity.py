@@ -1,8 +1,9 @@
 """Toxicity scores from subword-bag embeddings.
 
 A word is the bag of its character n-grams and of the word itself; a text is
-the average of its words, where a stretch between spaces that repeats counts once. Embeddings and a linear softmax over the average are
-trained together in numpy. A misspelt or inflected word that training never
+the average of its words, where a stretch between spaces that repeats counts
+once. Embeddings and a linear softmax over the average are trained together in
+numpy. A misspelt or inflected word that training never
 saw still shares most of its n-grams, and so their vectors, with the known one.
 
 As the softmax is linear, a trained model comes down to one number per n-gram
@@ -12,6 +13,7 @@ bucket; the score of a text is the logistic of the mean over its words.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -44,6 +46,7 @@ NEUTRAL_WORDS = 10
 # each of at most this many characters. Scores cover every text as a whole.
 TRAIN_TEXTS = 2_000
 TRAIN_CHARS = 10_000
+HASH_VALUES = 1 << 40
 THRESHOLD = 0.7
 # A cache that grows past this many entries is emptied; that costs time, never results.
 CACHE_ENTRIES = 400_000
@@ -194,23 +197,37 @@ def _scorer(table: bytes, bias: float) -> Scorer:
 def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> tuple[np.ndarray, float]:
     """Train on a bounded sample of the labelled documents, chosen by a hash of the identifier.
 
-    Rows with a null label or identifier are left out of training.
+    Identifiers are chosen from the labels alone; only the texts of the chosen
+    ones are read, by a broadcast of at most ``TRAIN_TEXTS`` identifiers a
+    class. Chosen documents that are missing or longer than ``TRAIN_CHARS``
+    are left out, as are rows with a null label or identifier.
     """
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).filter("toxic IN (0, 1)")
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.length("text") <= TRAIN_CHARS)
-    rows = texts.join(known, "id").withColumn("order", F.xxhash64("id"))
-    counts = dict(rows.groupBy("toxic").count().collect())
-    sample = [r for kind in sorted(counts) for r in rows.filter(F.col("toxic") == kind).orderBy("order").limit(TRAIN_TEXTS).collect()]
-    return train([r["text"] for r in sample], [r["toxic"] for r in sample], [max(1.0, counts[r["toxic"]] / TRAIN_TEXTS) for r in sample])
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).filter("toxic IN (0, 1) AND id IS NOT NULL")
+    counts = dict(known.groupBy("toxic").count().collect())
+    # The share of hash values that gives about the wanted number of rows, whatever the number of partitions.
+    place = F.pmod(F.xxhash64("id"), F.lit(HASH_VALUES))
+    share = F.when(F.col("toxic") == 1, _share(counts.get(1, 0))).otherwise(_share(counts.get(0, 0)))
+    drawn = known.withColumn("place", place).filter(F.col("place") < share).collect()
+    chosen = [r for kind in (0, 1) for r in sorted((r for r in drawn if r["toxic"] == kind), key=lambda r: (r["place"], r["id"]))[:TRAIN_TEXTS]]
+    ids = F.broadcast(documents.sparkSession.createDataFrame([(r["id"], r["toxic"]) for r in chosen], known.schema))
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id").filter(F.length("text") <= TRAIN_CHARS)
+    sample = sorted(texts.collect(), key=lambda r: (r["toxic"], r["id"]))
+    found = Counter(r["toxic"] for r in sample)
+    return train([r["text"] for r in sample], [r["toxic"] for r in sample], [counts[r["toxic"]] / found[r["toxic"]] for r in sample])
 
 
-def score_texts(df: DataFrame, model: tuple[np.ndarray, float], text_col: str = "text") -> DataFrame:
-    """``df`` with a column ``toxicity`` from 0 to 1, in place of one of that name.
+def _share(count: int) -> int:
+    """Below this place stand about ``TRAIN_TEXTS`` of ``count`` evenly spread hash values, and rarely fewer."""
+    return int(HASH_VALUES * min(1.0, 1.1 * TRAIN_TEXTS / max(1, count)))
+
+
+def score_texts(df: DataFrame, model: tuple[np.ndarray, float], text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+    """``df`` with a column ``score_col`` from 0 to 1, in place of one of that name.
 
     Every text is scored as a whole; null and empty texts get the score of a
     text without words.
     """
-    rows = df.drop("toxicity")
+    rows = df.drop(score_col)
     packed = df.sparkSession.sparkContext.broadcast((model[0].tobytes(), model[1]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,9 +235,9 @@ def score_texts(df: DataFrame, model: tuple[np.ndarray, float], text_col: str =
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scorer.score(part.column(text_col)))], names=[*part.schema.names, "toxicity"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scorer.score(part.column(text_col)))], names=[*part.schema.names, score_col])
 
-    return rows.mapInArrow(score, rows.withColumn("toxicity", F.lit(0.0)).schema)
+    return rows.mapInArrow(score, rows.withColumn(score_col, F.lit(0.0)).schema)
 
 
 def held_out(id_col: str = "doc_id"):
