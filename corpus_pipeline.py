@@ -22,7 +22,8 @@ from sendlist.llm.tables import load, stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays under the threshold; learns from the documents with known labels."""
     model = toxicity.fit(docs, load(spark, sf_dir, "labels").filter(~toxicity.held_out()))
-    return toxicity.score_texts(docs, model).filter(F.col("toxicity") < toxicity.THRESHOLD).drop("toxicity")
+    score = "_".join(["toxicity", *docs.columns])  # a name that no column bears
+    return toxicity.score_texts(docs, model, score_col=score).filter(F.col(score) < toxicity.THRESHOLD).drop(score)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
