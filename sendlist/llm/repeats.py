@@ -32,6 +32,8 @@ NAME = 24
 BROKEN = "\ufffd"
 # Texts are hashed in groups of about this many bytes; one longer text is a group of its own.
 GROUP_BYTES = 1_000_000
+# Bytes of text whose hashes are grouped in one bucket.
+BUCKET_BYTES = 8_000_000
 _FACTORS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
 
 
@@ -150,10 +152,10 @@ def find_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     empty rest. Rows without identifier are neither cut nor count as earlier;
     rows that repeat an identifier count as one document.
     """
-    spark = df.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(id_col).cast("bigint").alias("id"), F.encode(text_col, "UTF-8").alias("body"))
-    bodies = rows.select("id", "body").filter(f"id IS NOT NULL AND length(body) >= {WINDOW}")
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(id_col).cast("bigint").alias("id"))
+    body = F.encode(F.col(text_col), "UTF-8").alias("body")
+    bodies = df.select(F.col(id_col).cast("bigint").alias("id"), body).filter(f"id IS NOT NULL AND length(body) >= {WINDOW}")
+    buckets = 1 + (df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // BUCKET_BYTES
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _groups(batches):
@@ -170,7 +172,8 @@ def find_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     known = stage(_ask(bodies, segments), "segments")
     closer = _ask(bodies.join(known.filter("size(open) > 0").select("id", "open"), "id"), windows).select("id", F.col("repeated").alias("windows"))
-    marked = rows.join(known.select("id", "repeated").join(closer, "id", "full"), "id", "left").select("row", "body", *(F.coalesce(c, F.array().cast("array<bigint>")).alias(c) for c in ("repeated", "windows")))
+    # The text crosses the shuffle once, inside its row.
+    marked = rows.join(known.select("id", "repeated").join(closer, "id", "full"), "id", "left").select("row", F.encode(F.col("row")[text_col], "UTF-8").alias("body"), *(F.coalesce(c, F.array().cast("array<bigint>")).alias(c) for c in ("repeated", "windows")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _groups(batches):
@@ -201,12 +204,16 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Characters of which a cut leaves only some bytes go as a whole, except in
     texts that hold replacement characters already; there they become one.
     """
+    # Plain names for the columns, as any of them may be called like a result of the search.
+    names = {c: f"c{i}" for i, c in enumerate(df.columns)}
+    found = find_repeats(df.toDF(*names.values()), names[id_col], names[text_col])
+    text = F.col(names[text_col])
     whole = F.make_valid_utf8(F.col("rest").cast("string"))
-    whole = F.when(F.contains(F.col(text_col), F.lit(BROKEN)), whole).otherwise(F.replace(whole, F.lit(BROKEN), F.lit("")))
-    text = F.when(F.size("spans") > 0, whole).otherwise(F.col(text_col))
-    cut = find_repeats(df, id_col, text_col).withColumn(text_col, text)
-    cut = cut.withColumn("n_chars", F.length(text_col).cast(df.schema["n_chars"].dataType)) if "n_chars" in df.columns else cut
-    return cut.select(df.columns)
+    whole = F.when(F.contains(text, F.lit(BROKEN)), whole).otherwise(F.replace(whole, F.lit(BROKEN), F.lit("")))
+    cut = found.withColumn(names[text_col], F.when(F.size("spans") > 0, whole).otherwise(text))
+    if "n_chars" in names:
+        cut = cut.withColumn(names["n_chars"], F.length(text).cast(df.schema["n_chars"].dataType))
+    return cut.select(*names.values()).toDF(*names)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
