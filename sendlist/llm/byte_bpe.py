@@ -3,28 +3,36 @@
 Distinct words stand as rows of padded matrices, one matrix per length bucket.
 In each round every row merges its leftmost pair of minimum rank: a hash table
 finds the ranks of neighbouring pairs, and the row closes the gap. Rows
-without a pair that merges are done.
+without a pair that merges are done. Very long words merge in the same order,
+but by a queue of pairs over linked neighbours, so their time grows with their
+length and not with its square.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlist.llm.tables import load
-from sendlist.llm.words import WordEncoder
+from sendlist.llm.words import SPLIT_PATTERN, WordEncoder
 
 NO_PAIR = np.int32(2**31 - 1)
 # Cells of one padded matrix at most; larger buckets are encoded in parts.
 MATRIX_CELLS = 1 << 20
+# Words of more bytes merge by a queue.
+MATRIX_BYTES = 256
+# A cache that grows past this many words is emptied; that costs time, never results.
+CACHE_WORDS = 500_000
 
 
 class PairTable:
@@ -89,6 +97,19 @@ class ByteBPE:
             if token[:i] in self._ids and token[i:] in self._ids
         ]
         self._pairs = PairTable(*np.array(merges or np.empty((0, 3)), dtype=np.int32).T)
+        self._merges = {(left, right): merged for left, right, merged in merges}
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._words: dict[str, bytes] = {}
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and each piece's number of ids; every match of the split pattern is encoded on its own."""
+        if len(self._words) > CACHE_WORDS:
+            self._words.clear()
+        split = [[p] if p[1:].isalpha() and p[0] == " " else self._split(p) for p in pieces]
+        new = [w for w in set().union(*split) if w not in self._words]
+        self._words.update(zip(new, self.encode_words(new)))
+        ids = [b"".join(map(self._words.__getitem__, words)) for words in split]
+        return np.frombuffer(b"".join(ids), dtype="<i4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word, as little-endian 32-bit integers."""
@@ -98,6 +119,8 @@ class ByteBPE:
         for i, word in enumerate(raw):
             if (whole := self._ids.get(word)) is not None:
                 out[i] = whole.to_bytes(4, "little")
+            elif len(word) > MATRIX_BYTES:
+                out[i] = self._encode_long(word)
             else:
                 buckets.setdefault(max(4, 1 << (len(word) - 1).bit_length()) if word else 0, []).append(i)
         buckets.pop(0, None)
@@ -144,15 +167,36 @@ class ByteBPE:
                 ranks[near, left[near]] = self._pairs.find(ids[near, left[near]], ids[near, left[near] + 1])
         return [row[:n].astype("<i4").tobytes() for row, n in zip(done_ids, done_lengths)]
 
+    def _encode_long(self, word: bytes) -> bytes:
+        ids, merges = self._bytes[np.frombuffer(word, dtype=np.uint8)].tolist(), self._merges
+        n = len(ids)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        # Merge and place of each pair: the smallest is the leftmost pair of minimum rank.
+        queue = [(merges[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
+        heapq.heapify(queue)
+        while queue:
+            merged, i = heapq.heappop(queue)
+            right = after[i]
+            if ids[i] < 0 or right >= n or merges.get((ids[i], ids[right])) != merged:
+                continue  # one of the two has merged since
+            ids[i], ids[right] = merged, -1
+            after[i] = after[right]
+            if after[i] < n:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < n and (pair := merges.get((ids[left], ids[after[left]]))) is not None:
+                    heapq.heappush(queue, (pair, left))
+        return np.array([i for i in ids if i >= 0], dtype="<i4").tobytes()
+
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
 @lru_cache(maxsize=2)
 def _model(ranks: bytes) -> tuple[ByteBPE, WordEncoder]:
-    """The vocabulary and its word cache, shared by all tasks of a Python worker."""
+    """The vocabulary and its store of encoded pieces, shared by all tasks of a Python worker."""
     model = ByteBPE(ranks)
-    return model, WordEncoder(model.encode_words)
+    return model, WordEncoder(model.encode_pieces)
 
 
 def load_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:

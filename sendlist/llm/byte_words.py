@@ -78,20 +78,27 @@ class TextBytes:
         codes = _CODES.copy()
         if lower:
             codes[65:91] = codes[97:123]
-        hashes = np.empty(len(starts), dtype=np.uint64)
-        first = 0
+        return self._hash(codes, starts, ends), np.searchsorted(self.bounds, starts, side="right") - 1
+
+    def hashes(self) -> np.ndarray:
+        """The hash of every whole text."""
+        return self._hash(_CODES, self.bounds[:-1], self.bounds[1:])
+
+    def _hash(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of ascending stretches, taken in runs of about ``HASH_BYTES``."""
+        hashes, first = np.empty(len(starts), dtype=np.uint64), 0
         while first < len(starts):
             last = max(first + 1, int(np.searchsorted(ends, starts[first] + HASH_BYTES, side="right")))
-            hashes[first:last] = self._hash(codes, starts[first:last], ends[first:last])
+            hashes[first:last] = self._hash_run(codes, starts[first:last], ends[first:last])
             first = last
-        return hashes, np.searchsorted(self.bounds, starts, side="right") - 1
+        return hashes
 
-    def _hash(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The polynomial over each word's bytes, from running sums over all of them."""
+    def _hash_run(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The polynomial over each stretch's bytes, from running sums over all of them."""
         low, n = starts[0], int(ends[-1] - starts[0])
         up, down = (self._up, self._down) if n <= HASH_BYTES else (_powers(_BASE, n), _powers(pow(_BASE, -1, 2**64), n))
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(codes[self.data[low : low + n]] * up[:n], out=sums[1:])
-        value = (sums[ends - low] - sums[starts - low]) * down[starts - low]
+        value = (sums[ends - low] - sums[starts - low]) * down[np.minimum(starts - low, len(down) - 1)]
         value ^= value >> np.uint64(32)
         return value * np.uint64(_BASE)

@@ -23,6 +23,18 @@ ENTRY = struct.Struct("<III")
 CHECKSUM_FLAG = 0x80
 
 
+# Uncompressed bytes of the frames that one task reads back.
+TASK_BYTES = 64_000_000
+
+
+def read_tasks(frame_bytes: int) -> int:
+    """How many tasks should read frames of so many bytes.
+
+    The rows that name frames are tiny, so Spark cannot tell the work from their size.
+    """
+    return 1 + frame_bytes // TASK_BYTES
+
+
 def _checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 

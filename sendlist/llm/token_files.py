@@ -11,11 +11,9 @@ the smallest value for null) and token count (uint32), then the ids (uint32).
 
 from __future__ import annotations
 
-import itertools
 import os
 import struct
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 
@@ -28,57 +26,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sendlist.llm.frames import FrameReader, FrameWriter
+from sendlist.llm.frames import FrameReader, FrameWriter, read_tasks
 from sendlist.llm.tables import load
-from sendlist.llm.words import WordEncoder
+from sendlist.llm.words import WordEncoder, gather
 from sendlist.session import new_work_dir
 
 END_ID = 2
 FRAME_TOKENS = 1 << 18
-# Words that the tokenizer encodes as one text.
-WORDS_AT_ONCE = 1000
+# Pieces that the tokenizer encodes as one text.
+PIECES_AT_ONCE = 1000
 HEADER = struct.Struct("<IQ")
 NULL_ID = -(2**63)
 INDEX = "doc_id bigint, part int, file string, frame int, slot int, n_tokens bigint"
 
 
 class TextTokenizer:
-    """A byte-level tokenizer of the tokenizers library that encodes each distinct word once."""
+    """A byte-level tokenizer of the tokenizers library that encodes each distinct piece of text once."""
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_str(definition.decode())
-        # A text that spells out an added token is encoded whole, as words do not show it.
+        # A text that spells out an added token is encoded whole, as pieces do not show it.
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._words = WordEncoder(self._encode_words)
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        # A space and letters are one word wherever they stand, so such words are encoded many at a time.
-        plain = [w for w in words if w[0] == " " and w[1:].isalpha()]
-        known = dict(zip(plain, self._encode_joined(plain)))
-        rest = [w for w in words if w not in known]
-        known.update(zip(rest, self._encode_single(rest)))
-        return map(known.__getitem__, words)
-
-    def _encode_joined(self, words: list[str]) -> Iterator[bytes]:
-        parts = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
-        for part in parts:
-            encoding = self._tokenizer.encode("".join(part), add_special_tokens=False)
-            ends = 4 * np.cumsum(np.bincount(np.array(encoding.word_ids, dtype=np.int64)))
-            if len(ends) == len(part):
-                ids = np.array(encoding.ids, dtype="<u4").tobytes()
-                yield from (ids[a:b] for a, b in itertools.pairwise([0, *ends.tolist()]))
-            else:  # the tokenizer knows a letter that Python does not, or the reverse
-                yield from self._encode_single(part)
-
-    def _encode_single(self, words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), 10_000):
-            for encoding in self._tokenizer.encode_batch_fast(words[start : start + 10_000], add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+        # Byte-level vocabularies write a space as this letter.
+        self._opens = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        self._opens[[i for token, i in self._tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
+        self._pieces = WordEncoder(self._encode_pieces)
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and each piece's number of ids."""
+        # A piece is cut from what stands before its only space, so pieces that start with it are encoded many at a time.
+        joined = np.fromiter((p[:1] == " " != p[-1] and not p[1].isspace() and not p[-1].isspace() and p.count(" ") == 1 for p in pieces), bool, len(pieces))
+        ids: list[np.ndarray] = []
+        sizes = np.zeros(len(pieces), dtype=np.int64)
+        order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
+        for start in range(0, len(order), PIECES_AT_ONCE):
+            rows = order[start : start + PIECES_AT_ONCE]
+            part = [pieces[i] for i in rows.tolist()]
+            if joined[rows].all():
+                found = np.array(self._tokenizer.encode("".join(part), add_special_tokens=False).ids, dtype=np.int32)
+                starts = np.flatnonzero(self._opens[found])  # these pieces hold one space, at their start
+                if len(starts) == len(part):
+                    ids.append(found)
+                    sizes[rows] = np.diff(np.append(starts, len(found)))
+                    continue
+            for row, encoding in zip(rows.tolist(), self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                ids.append(np.array(encoding.ids, dtype=np.int32))
+                sizes[row] = len(encoding.ids)
+        flat, own = np.concatenate([np.zeros(0, np.int32), *ids]), sizes[order]
+        starts = np.zeros(len(pieces), dtype=np.int64)
+        starts[order] = np.cumsum(own) - own
+        return gather(flat, starts, sizes), sizes
 
     def encode(self, texts: pa.StringArray) -> Iterator[bytes]:
         """The ids of every text, as little-endian 32-bit integers."""
         at = 0
-        for ids, counts in self._words.encode(texts):
+        for ids, counts in self._pieces.encode(texts):
             special = [pc.match_substring(texts.slice(at, len(counts)), token) for token in self._added]
             whole = reduce(pc.or_, special).to_pylist() if special else [False] * len(counts)
             for i, (end, count) in enumerate(zip(np.cumsum(counts), counts)):
@@ -191,7 +193,7 @@ def _read_frames(index: DataFrame, folder: str, column: str, value) -> DataFrame
                         })
 
     frames = index.select("file", "frame").distinct().join(F.broadcast(before_file), "file")
-    return frames.repartition("file", "frame").mapInPandas(read, f"doc_id bigint, start bigint, n_tokens bigint, {column}")
+    return frames.repartition(read_tasks(4 * starts[-1]), "file", "frame").mapInPandas(read, f"doc_id bigint, start bigint, n_tokens bigint, {column}")
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendlist.llm.frames import FrameReader, FrameWriter
+from sendlist.llm.frames import FrameReader, FrameWriter, read_tasks
 from sendlist.llm.tables import load
 from sendlist.session import new_work_dir
 
@@ -141,7 +141,9 @@ def read_archive(index: DataFrame, folder: str, with_payload: bool = True) -> Da
                         records = records.astype({"record_id": "Int64", "refers_to": "Int64"})
                         yield records if with_payload else records.drop(columns="payload")
 
-    return index.select("bundle", "frame").distinct().repartition("bundle", "frame").mapInPandas(read, names)
+    frames = index.groupBy("bundle", "frame").agg(F.sum("length").alias("bytes"))
+    tasks = read_tasks(frames.agg(F.sum("bytes")).first()[0] or 0)
+    return frames.select("bundle", "frame").repartition(tasks, "bundle", "frame").mapInPandas(read, names)
 
 
 def read_record(index: DataFrame, folder: str, record_id: int) -> bytes | None:
