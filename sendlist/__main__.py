@@ -16,9 +16,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from sendlist.jobs import audiences, exports, ledger, lists, manifests, people, reports, requests, streams, uploads
+from sendlist.jobs import audiences, batches, exports, ledger, lists, manifests, people, reports, requests, streams, uploads
 
-MODULES = (audiences, lists, requests, ledger, manifests, exports, people, reports, streams, uploads)
+MODULES = (audiences, batches, lists, requests, ledger, manifests, exports, people, reports, streams, uploads)
 
 
 def named_jobs() -> dict:

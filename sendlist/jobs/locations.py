@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from sendlist.session import shared_folder
 from sendlist.sources.ledger import LedgerStore
+from sendlist.sources.manifests import ManifestStore
 
 
 def output_root(spark: SparkSession) -> str:
@@ -20,3 +21,7 @@ def output_root(spark: SparkSession) -> str:
 
 def ledger_store(spark: SparkSession) -> LedgerStore:
     return LedgerStore(spark, spark.conf.get("spark.sendlist.ledgerRoot", None) or shared_folder(spark, "ledger"))
+
+
+def manifest_store(spark: SparkSession) -> ManifestStore:
+    return ManifestStore(spark, ledger_store(spark).root)

@@ -24,11 +24,14 @@ class EmptyZipList(ValueError):
     """The cleaned ZIP list has no entries; a request using it must fail, not match nobody."""
 
 
-def clean_zip_list(raw: DataFrame, column: str = "zip_code") -> DataFrame:
-    """Distinct usable entries: not NULL, not blank, at most 10 characters, kept exactly as stored."""
+def clean_zip_list(raw: DataFrame, column: str = "zip_code", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct usable entries: not NULL, not blank, at most 10 characters, kept exactly as stored.
+
+    ``keys`` name the columns that tell several lists in one table apart.
+    """
     z = F.col(column)
     return (
-        raw.select(z.alias("zip_code"))
+        raw.select(*keys, z.alias("zip_code"))
         .filter(z.isNotNull() & (F.trim(z) != F.lit("")) & (F.char_length(z) <= MAX_ZIP_LENGTH))
         .distinct()
     )

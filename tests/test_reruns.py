@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendlist.jobs.streams import transactions_stream_latest
 from sendlist.operators.criteria import Criterion
+from sendlist.operators.zips import ZipList
 from sendlist.plans import ledger as L
-from sendlist.plans.runs import AudienceRequest, run_audience_request
+from sendlist.plans.runs import AudienceRequest, run_audience_request, run_merged_request
 from sendlist.sources.delivery import read_delivery, read_list, write_delivery
 from sendlist.sources.files import file_manifest
 from sendlist.sources.ledger import LedgerStore, next_seq
@@ -65,3 +67,17 @@ def test_stream_reads_a_folder_of_parts_and_resumes(spark, sf_small, scratch):
     late = rows.filter("dob <= DATE '1970-01-02'").limit(1).select(*(F.lit("new@late.example").alias(c) if c == "email_address" else F.col(c) for c in rows.columns))
     late.write.mode("append").parquet(f"{scratch}/transactions.parquet")
     assert transactions_stream_latest(spark, scratch).count() == first + 1
+
+
+def test_merged_rerun_without_data_leaves_no_merged_lists(spark, sf_small, scratch):
+    tables, day = Tables(spark, sf_small), dt.date(2026, 6, 1)
+
+    def run(codes: DataFrame) -> str:
+        request = AudienceRequest(1, "merged", "Doordash", "Doordash", Criterion.zip_in(ZipList.load(codes)), ("GREEN", "ARCAMAX"), day)
+        run_merged_request(spark, tables, request, scratch)
+        return request.folder(scratch)
+
+    folder = run(tables.zip_list)
+    assert read_list(spark, f"{folder}/MERGED_EMAIL", "email").count() > 0 < read_list(spark, f"{folder}/MERGED_MD5HASH", "md5hash").count()
+    run(spark.createDataFrame([("no zip",)], "zip_code string"))
+    assert read_list(spark, f"{folder}/MERGED_EMAIL", "email").count() == read_list(spark, f"{folder}/MERGED_MD5HASH", "md5hash").count() == 0
