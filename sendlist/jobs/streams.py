@@ -20,12 +20,10 @@ def transactions_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the transaction feed as a stream; per e-mail keep the rows at its latest transaction at age 50 and over.
 
     State and progress stay under the session's shared folder, one place per
-    data folder, so a restart reads only files that arrived since. The
-    returned table is the committed result.
+    data folder, so a restart reads only files that arrived since.
     """
-    cutoff = cutoff_date(50, AS_OF)
-    work = shared_folder(spark, f"transactions-stream/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}")
-    table = LatestMatchingTable(spark, f"{work}/state", lambda: F.col("dob") <= F.lit(cutoff))
-    query = table.start(transaction_stream(spark, table_path(data_dir, "transactions")), f"{work}/checkpoint")
-    query.awaitTermination()
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    table = LatestMatchingTable(spark, shared_folder(spark, f"latest-transactions/{key}"), F.col("dob") <= F.lit(cutoff_date(50, AS_OF)))
+    for query in table.start(transaction_stream(spark, table_path(data_dir, "transactions"))):
+        query.awaitTermination()
     return table.result()

@@ -1,194 +1,69 @@
-"""Incremental latest-matching-transaction table over a transaction stream.
-
-The result must equal the batch answer (every row at each e-mail's latest
-matching time, ties and non-matching tied rows included) whatever the
-arrival order, batch sizes or restarts. A row that does not match now may
-still be needed later - a matching row at the same instant can arrive after
-it - so the job keeps, per e-mail, every *candidate*: each row at or after
-the e-mail's latest matching time (all rows while nothing has matched). Rows
-older than that time can never be in the result and are dropped.
-
-State layout, bucketed by a hash of the e-mail so that a micro-batch reads
-and rewrites only the buckets its rows touch::
-
-    <state>/candidates/v=<batch>/bucket=<b>/   candidate rows of bucket b as of that batch
-    <state>/result/v=<batch>/bucket=<b>/       result rows of bucket b as of that batch
-    <state>/_commits/v=<batch>/                marker: bucket -> batch holding its current data
-
-Each micro-batch (``foreachBatch``):
-
-1. takes the batch's rows with an e-mail and a time and the set of buckets
-   they touch (at most ``buckets`` small integers);
-2. merges them with the current candidates of those buckets: a grouped
-   ``max`` of the matching times (map-side partial aggregation, so a hot
-   e-mail never lands whole in one task) and a filter against it;
-3. writes the touched buckets' new candidates and results under
-   ``v=<batch id>`` - rebalanced by bucket, so each bucket lands in few
-   files while Spark's adaptive execution splits an oversized bucket over
-   several tasks - then the commit marker.
-
-A re-executed batch rebuilds its own version from the previous committed
-marker and overwrites it, so restarts neither lose nor repeat rows; Spark's
-checkpoint records which batches are done. Readers follow the newest marker.
-A bucket version that this run wrote and a later batch superseded is removed
-``keep_versions`` batches later; versions left by earlier runs stay in place.
+"""Latest matching transactions of a stream.
+
+The result equals the batch answer - every row at each e-mail's latest
+matching time, ties and non-matching tied rows included - whatever the arrival
+order, batch sizes or restarts. A row that does not match may still belong to
+it, as a matching one of the same instant can arrive later. So two streaming
+queries read the source:
+
+* one appends all rows that have an e-mail and a time to a plain Parquet table;
+* one holds each e-mail's latest matching time in Spark's streaming state,
+  which a hot e-mail enters pre-aggregated, and writes the times that changed.
+
+Readers join the two on e-mail and time. Spark's checkpoints record what each
+query has done, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sendlist.operators.latest import EMAIL, TIME, latest_matching
+from sendlist.operators.latest import EMAIL, TIME
 from sendlist.schemas import TRANSACTIONS
-from sendlist.session import list_dirs, remove_tree
 
-DEFAULT_BUCKETS = 16
-# Superseded bucket versions written by this run are removed once this many
-# newer batches have committed, so readers of a recent marker are never cut off.
-DEFAULT_KEEP_VERSIONS = 2
-_EMPTY_MARKER = {"version": None, "candidates": {}, "result": {}}
+TIMES = f"{EMAIL} string, latest_at timestamp_ntz"
 
 
-def bucket_of(email: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(email), F.lit(buckets)).cast("int")
+class LatestMatchingTable:
+    """The rows at each e-mail's latest transaction that meets ``predicate``, kept under ``folder``."""
 
+    def __init__(self, spark: SparkSession, folder: str, predicate: Column):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.predicate = predicate
 
-def _bucket_dirs(spark: SparkSession, folder: str) -> set[int]:
-    return {int(n.split("=", 1)[1]) for n in list_dirs(spark, folder) if n.startswith("bucket=")}
+    def _write_times(self, changed: DataFrame, batch_id: int) -> None:
+        # A batch that runs again after a failure replaces its own times.
+        changed.write.mode("overwrite").parquet(f"{self.folder}/times/batch={batch_id}")
 
+    def start(self, source: DataFrame, *, processing_time: str | None = None) -> list[StreamingQuery]:
+        """Start both queries: over what is there now, or for good if ``processing_time`` sets a pace."""
+        keyed = source.select(*TRANSACTIONS.fieldNames()).filter(F.col(EMAIL).isNotNull() & F.col(TIME).isNotNull())
+        times = keyed.filter(self.predicate).groupBy(EMAIL).agg(F.max(TIME).alias("latest_at"))
 
-class LatestMatchingTable:
-    """Maintains the latest-matching rows of a transaction stream under ``state_dir``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        state_dir: str,
-        predicate: Callable[[], Column],
-        buckets: int = DEFAULT_BUCKETS,
-        keep_versions: int = DEFAULT_KEEP_VERSIONS,
-    ):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.predicate = predicate
-        self.buckets = buckets
-        self.keep_versions = keep_versions
-        self._made: set[tuple[str, str, int]] = set()
-        self._superseded: list[tuple[int, str]] = []
-
-    # -- committed versions ------------------------------------------------------
-    @property
-    def _commits(self) -> str:
-        return f"{self.state_dir}/_commits"
-
-    def _marker(self, before: int | None = None) -> dict:
-        """The newest commit marker (below ``before`` if given); empty before the first batch.
-
-        Marker folders are listed by name and only the newest one is read.
-        """
-        versions = [int(n.split("=", 1)[1]) for n in list_dirs(self.spark, self._commits) if n.startswith("v=")]
-        versions = [v for v in versions if before is None or v < before]
-        if not versions:
-            return dict(_EMPTY_MARKER)
-        return json.loads(self.spark.read.text(f"{self._commits}/v={max(versions)}").first()["value"])
-
-    def _read(self, kind: str, placement: dict, buckets: list[int] | None = None) -> DataFrame:
-        chosen = sorted(int(b) for b in placement) if buckets is None else [b for b in buckets if str(b) in placement]
-        paths = [f"{self.state_dir}/{kind}/v={placement[str(b)]}/bucket={b}" for b in chosen]
-        if not paths:
-            return self.spark.createDataFrame([], TRANSACTIONS)
-        return self.spark.read.schema(TRANSACTIONS).parquet(*paths)
-
-    def candidates(self) -> DataFrame:
-        return self._read("candidates", self._marker()["candidates"])
+        def run(writer: DataStreamWriter, name: str) -> StreamingQuery:
+            writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+            return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
+
+        return [
+            run(keyed.writeStream.format("parquet").option("path", f"{self.folder}/rows"), "rows"),
+            run(times.writeStream.outputMode("update").foreachBatch(self._write_times), "times"),
+        ]
 
     def result(self) -> DataFrame:
-        """The current result table (empty before the first committed batch)."""
-        return self._read("result", self._marker()["result"])
-
-    # -- one micro-batch ---------------------------------------------------------
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = (
-            batch.select(*TRANSACTIONS.fieldNames())
-            .filter(F.col(EMAIL).isNotNull() & F.col(TIME).isNotNull())
-            .withColumn("bucket", bucket_of(F.col(EMAIL), self.buckets))
-        )
-        marker = self._marker(before=batch_id)
-        if marker["candidates"]:
-            # Only buckets this batch touches are read and rewritten (at most `buckets` integers).
-            touched = sorted(r.bucket for r in rows.select("bucket").distinct().collect())
-            previous = self._read("candidates", marker["candidates"], touched)
-            pool = previous.withColumn("bucket", bucket_of(F.col(EMAIL), self.buckets)).unionByName(rows)
-        else:
-            pool = rows
-        latest = pool.filter(self.predicate()).groupBy(EMAIL).agg(F.max(TIME).alias("_m"))
-        kept = pool.join(latest, EMAIL, "left").filter(F.col("_m").isNull() | (F.col(TIME) >= F.col("_m"))).drop("_m")
-
-        cand_dir = f"{self.state_dir}/candidates/v={batch_id}"
-        kept.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(cand_dir)
-        # Every touched bucket keeps at least one candidate, so the written buckets are the touched ones.
-        touched = sorted(_bucket_dirs(self.spark, cand_dir))
-        if not touched:
-            return
-        fresh = self.spark.read.schema(TRANSACTIONS).parquet(cand_dir)
-        result = latest_matching(fresh, lambda df: df.filter(self.predicate())).withColumn(
-            "bucket", bucket_of(F.col(EMAIL), self.buckets)
-        )
-        result_dir = f"{self.state_dir}/result/v={batch_id}"
-        result.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(result_dir)
-
-        written = _bucket_dirs(self.spark, result_dir)
-        cand_map = {**marker["candidates"], **{str(b): batch_id for b in touched}}
-        result_map = {k: v for k, v in marker["result"].items() if int(k) not in touched}
-        result_map.update({str(b): batch_id for b in written})
-        record = json.dumps({"version": batch_id, "candidates": cand_map, "result": result_map})
-        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self._commits}/v={batch_id}"
-        )
-        self._retire(batch_id, marker, {"candidates": cand_map, "result": result_map}, touched, written)
-
-    def _retire(self, batch_id: int, old: dict, new: dict, touched: list[int], written: set[int]) -> None:
-        """Remove bucket versions this run wrote and later superseded, after the grace period."""
-        for kind in ("candidates", "result"):
-            for bucket, version in old[kind].items():
-                key = (kind, bucket, version)
-                if new[kind].get(bucket) != version and key in self._made:
-                    self._made.discard(key)
-                    self._superseded.append((batch_id, f"{self.state_dir}/{kind}/v={version}/bucket={bucket}"))
-        self._made.update(("candidates", str(b), batch_id) for b in touched)
-        self._made.update(("result", str(b), batch_id) for b in written)
-        while self._superseded and self._superseded[0][0] <= batch_id - self.keep_versions:
-            remove_tree(self.spark, self._superseded.pop(0)[1])
-
-    # -- the streaming query -----------------------------------------------------
-    def start(
-        self,
-        source: DataFrame,
-        checkpoint: str,
-        *,
-        available_now: bool = True,
-        processing_time: str | None = None,
-    ) -> StreamingQuery:
-        writer = source.writeStream.foreachBatch(self.merge_batch).option("checkpointLocation", checkpoint)
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=processing_time or "1 minute")
-        return writer.start()
-
-
-def transaction_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching ``file_glob``) as a stream."""
+        """The current result; needs a finished batch of both queries."""
+        rows = self.spark.read.schema(TRANSACTIONS).parquet(f"{self.folder}/rows")
+        written = self.spark.read.schema(TIMES).option("recursiveFileLookup", True).parquet(f"{self.folder}/times")
+        latest = written.groupBy(F.col(EMAIL).alias("_email")).agg(F.max("latest_at").alias("_at"))
+        return rows.join(latest, (F.col(EMAIL) == F.col("_email")) & (F.col(TIME) == F.col("_at")), "left_semi")
+
+
+def transaction_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet file ``path``, or the files that arrive in the folder ``path``, as a stream."""
     reader = spark.readStream.schema(TRANSACTIONS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Spark streams folders; as a pattern, the path may name a single file too.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

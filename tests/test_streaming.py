@@ -38,10 +38,10 @@ def write_files(spark, rows, folder, start, n_files):
             os.replace(part, os.path.join(folder, f"part{start + i:04d}.parquet"))
 
 
-def run_stream(spark, source, state, checkpoint):
-    table = LatestMatchingTable(spark, state, predicate)
-    stream = transaction_stream(spark, source, max_files_per_trigger=1)
-    table.start(stream.withColumn("_f", F.lit(1)).drop("_f"), checkpoint).awaitTermination()
+def run_stream(spark, source, folder):
+    table = LatestMatchingTable(spark, folder, predicate())
+    for query in table.start(transaction_stream(spark, source, max_files_per_trigger=1)):
+        query.awaitTermination()
     return table
 
 
@@ -55,7 +55,7 @@ def test_late_tie_arrives_after_non_matching_row(spark, scratch):
     ]
     source = os.path.join(scratch, "src")
     write_files(spark, rows, source, 0, 3)
-    table = run_stream(spark, source, os.path.join(scratch, "state"), os.path.join(scratch, "ckpt"))
+    table = run_stream(spark, source, os.path.join(scratch, "state"))
     got = sorted(map(tuple, table.result().collect()), key=repr)
     assert got == batch_answer(spark.createDataFrame(rows, TRANSACTIONS))
     assert len(got) == 2
@@ -66,50 +66,26 @@ def test_shuffled_arrival_and_restart_match_batch(spark, sf_odd, scratch):
     random.Random(7).shuffle(rows)
     half = len(rows) // 2
     source = os.path.join(scratch, "src")
-    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    state = os.path.join(scratch, "state")
     write_files(spark, rows[:half], source, 0, 3)
-    first = run_stream(spark, source, state, ckpt)
+    first = run_stream(spark, source, state)
     assert sorted(map(tuple, first.result().collect()), key=repr) == batch_answer(spark.createDataFrame(rows[:half], TRANSACTIONS))
     write_files(spark, rows[half:], source, 3, 3)
-    second = run_stream(spark, source, state, ckpt)
+    second = run_stream(spark, source, state)
     assert sorted(map(tuple, second.result().collect()), key=repr) == batch_answer(spark.createDataFrame(rows, TRANSACTIONS))
 
 
-def test_batch_rewrites_only_touched_buckets(spark, sf_small, scratch):
-    rows = read_table(spark, sf_small, "transactions")
-    table = LatestMatchingTable(spark, os.path.join(scratch, "state"), predicate, buckets=8)
-    table.merge_batch(rows, 0)
-    first = table._marker()
-    assert set(first["candidates"].values()) == {0} and len(first["candidates"]) == 8
-    # A made-up late row for one existing e-mail.
-    email = rows.filter(F.col("email_address").isNotNull()).first().email_address
-    late = spark.createDataFrame([(1, email, dt.date(1950, 1, 1), "CA", "1", dt.datetime(2030, 1, 1))], TRANSACTIONS)
-    table.merge_batch(late, 1)
-    second = table._marker()
-    changed = {b for b, v in second["candidates"].items() if v == 1}
-    assert len(changed) == 1
-    assert sorted(map(tuple, table.result().collect()), key=repr) == batch_answer(rows.unionByName(late))
-
-
-def test_superseded_versions_of_this_run_are_removed(spark, sf_small, scratch):
+def test_single_file_and_folder_are_read(spark, sf_small, scratch):
     rows = read_table(spark, sf_small, "transactions")
-    state = os.path.join(scratch, "state")
-    table = LatestMatchingTable(spark, state, predicate, buckets=4, keep_versions=1)
-    email = rows.filter(F.col("email_address").isNotNull()).first().email_address
-    table.merge_batch(rows, 0)
-    for i in range(1, 4):
-        # Made-up late rows for one existing e-mail, one per batch.
-        late = spark.createDataFrame([(1, email, dt.date(1950, 1, 1), "CA", "1", dt.datetime(2030, 1, i))], TRANSACTIONS)
-        table.merge_batch(late, i)
-        rows = rows.unionByName(late)
-    marker = table._marker()
-    live = {(b, v) for b, v in marker["candidates"].items()}
-    on_disk = {
-        (name.split("=")[1], int(ver.split("=")[1]))
-        for ver in os.listdir(os.path.join(state, "candidates"))
-        for name in os.listdir(os.path.join(state, "candidates", ver))
-        if name.startswith("bucket=")
-    }
-    assert live <= on_disk
-    assert len(on_disk - live) <= 1
-    assert sorted(map(tuple, table.result().collect()), key=repr) == batch_answer(rows)
+    rows.coalesce(1).write.parquet(os.path.join(scratch, "folder"))
+    (file,) = glob.glob(os.path.join(scratch, "folder", "part-*.parquet"))
+    want = batch_answer(rows)
+    for i, source in enumerate((file, os.path.join(scratch, "folder"))):
+        table = run_stream(spark, source, os.path.join(scratch, f"state-{i}"))
+        assert sorted(map(tuple, table.result().collect()), key=repr) == want
+
+
+def test_nothing_matches(spark, sf_small, scratch):
+    source = os.path.join(scratch, "src")
+    read_table(spark, sf_small, "transactions").filter("dob > DATE '2000-01-01'").write.parquet(source)
+    assert run_stream(spark, source, os.path.join(scratch, "state")).result().count() == 0
