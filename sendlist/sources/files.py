@@ -56,3 +56,16 @@ def file_manifest(spark: SparkSession, path: str, schema: T.StructType | str) ->
     return joined.select(
         "name", "path", "size_bytes", F.coalesce(F.col("data_rows"), F.lit(0)).cast("long").alias("data_rows")
     )
+
+
+def list_manifest(spark: SparkSession, path: str, schema: T.StructType | str, key: str | None = None) -> DataFrame:
+    """``key, rows, bytes, path`` per delivered list under ``path``, however many files each has.
+
+    ``key`` is the column by which the lists are split into sub-folders; it is
+    NULL where ``path`` holds one list. A folder without files has no rows.
+    """
+    name = F.col(key) if key else F.lit(None).cast("string")
+    rows = read_delivery(spark, path, schema).groupBy(F.col("_metadata.file_path").alias("uri")).agg(F.count("*").alias("rows"), F.first(name).alias("key"))
+    files = file_listing(spark, path).withColumn("folder", F.regexp_extract("path", "^(.*)/[^/]*$", 1))
+    lists = files.join(rows, "uri", "left").groupBy("folder").agg(F.first("key", ignorenulls=True).alias("key"), F.sum("rows").alias("rows"), F.sum("size_bytes").alias("bytes"))
+    return lists.select("key", F.coalesce("rows", F.lit(0)).alias("rows"), "bytes", F.col("folder").alias("path"))

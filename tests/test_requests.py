@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 
 import pytest
 
 from sendlist.jobs import requests as R
 from sendlist.operators.criteria import Criterion
+from sendlist.operators.lists import mailing_lists
+from sendlist.plans.channels import channel_complete
 from sendlist.plans.runs import AudienceRequest, RequestFailed, load_zip_list, run_audience_request
 from sendlist.sources.ledger import LedgerStore
+from sendlist.sources.manifests import ManifestStore
 from sendlist.sources.tables import Tables
 from tests.conftest import assert_same_bag
 
@@ -184,3 +188,26 @@ def test_batch_rejects_merged_requests(spark, sf_small, scratch):
     merged = AudienceRequest(21, "m", "Doordash", "Doordash", Criterion.zip_in(load_zip_list(tables.zip_list, 21)), ("GREEN",))
     with pytest.raises(ValueError):
         run_request_batch(spark, tables, [merged], os.path.join(scratch, "out"))
+
+
+def test_delivery_manifest_counts_every_list(spark, sf_odd, roots):
+    found = R.run_delivery_manifest(spark, sf_odd).collect()
+    summary = {r.channel: r for r in R.state_request(spark, sf_odd).collect()}
+    rows = {(r.channel, r.kind): r.rows for r in found if r.kind != "ACCOUNT"}
+    assert rows == {(c, k): n for c, r in summary.items() for k, n in (("FINAL", r.final_rows), ("COMPLETE", r.complete_rows)) if r.status == "COMPLETED"}
+    accounts = {r.account_name: r.rows for r in found if r.kind == "ACCOUNT"}
+    assert sum(accounts.values()) == summary["ORANGE"].list_rows
+    extract = channel_complete(Tables(spark, sf_odd), "ORANGE", Criterion.state_in("CA", "TX"))
+    assert accounts == {r.account_name: r["count"] for r in mailing_lists(extract).groupBy("account_name").count().collect()}
+    assert all(r.bytes > 0 and os.path.isdir(r.path.removeprefix("file:")) for r in found)
+
+
+def test_runs_store_their_manifest(spark, sf_small, roots):
+    store = ManifestStore(spark, roots[1])
+    for _ in range(2):
+        R.orange_mailing_request(spark, sf_small)
+    (stored,) = store.current().collect()
+    assert stored.request_id == R.STANDING_REQUEST_IDS["orange_mailing_request"] and stored.created_at < stored.updated_at
+    files = {f["filename"]: f["row_count"] for f in json.loads(stored.jsondata)}
+    assert set(files) == {"ORANGE_COMPLETE", "ORANGE_FINAL", "ORANGE_ACCOUNTS"}
+    assert files["ORANGE_ACCOUNTS"] == R.orange_mailing_request(spark, sf_small).count()
