@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlist.plans import manifests as M
-from sendlist.session import new_work_dir
+from sendlist.session import shared_folder
+from sendlist.sources.manifests import ManifestStore
 from sendlist.sources.tables import Tables
 
 FILEDETAILS_SCHEMA = (
@@ -40,14 +42,21 @@ def store_manifests(spark: SparkSession, rows: DataFrame, folder: str) -> DataFr
     return spark.read.schema(FILEDETAILS_SCHEMA).parquet(snapshot)
 
 
+def recorded_manifests(spark: SparkSession, data_dir: str) -> ManifestStore:
+    """The stored manifests of the files that the ledger in ``data_dir`` records; one place per data folder, kept between runs."""
+    return ManifestStore(spark, shared_folder(spark, f"recorded/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"))
+
+
 def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's delivered files, stored as a JSON manifest and decoded back into rows."""
-    requests = Tables(spark, data_dir).requests
-    folder = new_work_dir(spark, "filedetails")
-    empty = spark.createDataFrame([], FILEDETAILS_SCHEMA)
-    stored = store_manifests(spark, M.upsert_manifests(empty, filedetails_rows(requests)), folder)
-    decoded = M.decode_manifests(stored, key="requestid")
-    return decoded.select(F.col("requestid").cast("long").alias("id"), "filename", "channel", "path", "row_count")
+    """Each request's delivered files, stored as a JSON manifest and decoded back into rows.
+
+    A later run stores new versions; every manifest keeps its first creation time.
+    """
+    requests, store = Tables(spark, data_dir).requests, recorded_manifests(spark, data_dir)
+    rows = M.encode_manifests(requests).join(requests.select("id", "request_name", "output_dir"), "id")
+    store.append_texts(rows.select(F.col("id").alias("request_id"), "request_name", F.col("output_dir").alias("folder"), "jsondata"))
+    known = store.current().join(requests.select(F.col("id").alias("request_id")), "request_id", "left_semi")
+    return M.decode_manifests(known, key="request_id").select(F.col("request_id").alias("id"), "filename", "channel", "path", "row_count")
 
 
 def _entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

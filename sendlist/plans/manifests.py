@@ -8,7 +8,7 @@ is reconciled with what was actually delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,6 @@ from sendlist.functions.channels import MERGED_REQUEST_TYPE, channel_from_file
 from sendlist.functions.display import format_size
 from sendlist.plans.ledger import NOT_SELECTED, channel_long
 from sendlist.schemas import CHANNEL_FIELDS, CHANNELS, MANIFEST_ENTRY
-from sendlist.sources.files import file_listing
 
 MANIFEST_ARRAY = T.ArrayType(MANIFEST_ENTRY)
 
@@ -38,11 +37,11 @@ def encode_manifests(requests: DataFrame) -> DataFrame:
     return requests.select("id", F.when(F.size(files) > 0, F.to_json(files)).alias("jsondata"))
 
 
-def decode_manifests(manifests: DataFrame, text_col: str = "jsondata", key: str = "id") -> DataFrame:
-    """(key, position, filename, channel, path, row_count): one row per entry; NULL, empty or unreadable text gives none."""
+def decode_manifests(manifests: DataFrame, text_col: str = "jsondata", key: str = "id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(key, position, filename, channel, path, row_count) and ``keep``: one row per entry; NULL, empty or unreadable text gives none."""
     parsed = F.from_json(F.col(text_col), MANIFEST_ARRAY, {"mode": "PERMISSIVE"})
-    return manifests.select(key, F.posexplode(parsed).alias("position", "entry")).select(
-        key, "position", "entry.filename", "entry.channel", "entry.path", "entry.row_count"
+    return manifests.select(key, *keep, F.posexplode(parsed).alias("position", "entry")).select(
+        key, "position", "entry.filename", "entry.channel", "entry.path", "entry.row_count", *keep
     )
 
 
@@ -113,28 +112,34 @@ def manifest_summary(entries: DataFrame) -> DataFrame:
     return entries.select("id", "channel", "filename", line.alias("line"))
 
 
-def latest_manifest(spark, folder: str, key_pattern: str = r"request_id=([0-9]+)") -> DataFrame:
-    """(request_id, path, modified_at): the newest manifest file per request, by modification time.
+MANIFEST_LINE = T.StructType([
+    *MANIFEST_ENTRY.fields, T.StructField("position", T.IntegerType()), T.StructField("request_id", T.LongType()), T.StructField("written_at", T.TimestampNTZType())
+])
 
-    Files are listed without reading their contents; the request id comes from
-    the ``request_id=<id>`` folder in each path. Ties in time go to the
-    greater path.
+
+def write_manifests(manifests: DataFrame, folder: str, key: str = "id", written_at: Column | None = None) -> None:
+    """Append the manifests' entries as JSON lines to one table for all requests, partitioned by the day they were written.
+
+    ``written_at`` is the time of each manifest, now by default. Files follow
+    the amount of data, not the number of requests.
     """
-    files = file_listing(spark, folder, glob="*.json")
-    keyed = files.select(
-        F.regexp_extract(F.col("path"), key_pattern, 1).try_cast("long").alias("request_id"), "path", "modified_at"
-    ).filter(F.col("request_id").isNotNull())
-    newest = keyed.groupBy("request_id").agg(F.max_by(F.struct("path", "modified_at"), F.struct("modified_at", "path")).alias("_n"))
-    return newest.select("request_id", F.col("_n.path").alias("path"), F.col("_n.modified_at").alias("modified_at"))
+    time = F.localtimestamp() if written_at is None else written_at
+    stamped = manifests.select(F.col(key).cast("bigint").alias("request_id"), "jsondata", time.cast("timestamp_ntz").alias("written_at"))
+    entries = decode_manifests(stamped, key="request_id", keep=("written_at",))
+    entries.withColumn("day", F.to_date("written_at")).hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").json(folder)
 
 
-def read_manifests(spark, folder: str) -> DataFrame:
+def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest entries written by :func:`write_manifests`; unreadable lines are skipped, a missing folder is an error."""
-    schema = T.StructType([*MANIFEST_ENTRY.fields, T.StructField("position", T.IntegerType()), T.StructField("request_id", T.LongType())])
-    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(folder)
+    reader = spark.read.schema(MANIFEST_LINE).option("mode", "DROPMALFORMED").option("recursiveFileLookup", True)
+    return reader.json(folder).filter("request_id IS NOT NULL")
 
 
-def write_manifests(manifests: DataFrame, folder: str, key: str = "id") -> None:
-    """Write each request's manifest entries as JSON under ``folder/request_id=<id>/``."""
-    entries = decode_manifests(manifests, key=key).withColumnRenamed(key, "request_id")
-    entries.write.mode("append").partitionBy("request_id").json(folder)
+def latest_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """(request_id, path, modified_at): the file that holds each request's newest manifest, by the time in its lines.
+
+    Ties in time go to the greater path.
+    """
+    lines = read_manifests(spark, folder).select("request_id", F.col("_metadata.file_path").alias("path"), F.col("written_at").alias("modified_at"))
+    newest = lines.groupBy("request_id").agg(F.max(F.struct("modified_at", "path")).alias("newest"))
+    return newest.select("request_id", "newest.path", "newest.modified_at")

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from sendlist.jobs.manifests import manifest_entries, recorded_manifests
 from sendlist.plans import ledger as L
 from sendlist.plans import manifests as M
 from sendlist.schemas import CHANNEL_RUNS, REQUESTS, USERS
@@ -220,12 +221,33 @@ def test_manifest_files_round_trip(spark, scratch):
     reqs = requests_df(spark, [{"green_filename": "g.csv", "green_filepath": "/g", "green_filesize": 4}, {}])
     folder = os.path.join(scratch, "manifests")
     M.write_manifests(M.encode_manifests(reqs), folder)
-    with open(os.path.join(folder, "request_id=1", "part-broken.json"), "w") as fh:
+    (day,) = (name for name in os.listdir(folder) if name.startswith("day="))
+    with open(os.path.join(folder, day, "part-broken.json"), "w") as fh:
         fh.write("{not json\n")  # made up: a damaged manifest line
     rows = [(r.request_id, r.filename, r.channel, r.path, r.row_count) for r in M.read_manifests(spark, folder).collect()]
     assert rows == [(1, "g.csv", "GREEN", "/g", 4)]
 
 
+def test_one_manifest_table_for_all_requests(spark, scratch):
+    import os
+
+    reqs = requests_df(spark, [{"green_filename": f"g{i}.csv", "green_filepath": "/g", "green_filesize": 4} for i in range(40)])
+    for hour in (3, 1, 2):
+        M.write_manifests(M.encode_manifests(reqs), scratch, written_at=F.lit(dt.datetime(2026, 6, 1, hour)))
+    assert [name for name in os.listdir(scratch) if name.startswith("day=")] == ["day=2026-06-01"]
+    assert len([name for name in os.listdir(os.path.join(scratch, "day=2026-06-01")) if name.endswith(".json")]) == 3
+    newest = M.latest_manifest(spark, scratch).collect()
+    assert len(newest) == 40 and {r.modified_at for r in newest} == {dt.datetime(2026, 6, 1, 3)}
+
+
+def test_entries_of_a_second_run_keep_the_first_creation_time(spark, sf_odd):
+    first = sorted(map(tuple, manifest_entries(spark, sf_odd).collect()), key=repr)
+    created = {r.request_id: r.created_at for r in recorded_manifests(spark, sf_odd).current().collect()}
+    assert sorted(map(tuple, manifest_entries(spark, sf_odd).collect()), key=repr) == first
+    again = recorded_manifests(spark, sf_odd).current().collect()
+    assert {r.request_id: r.created_at for r in again} == created and all(r.updated_at > r.created_at for r in again)
+
+
 def test_snapshot_plus_newer_appends_equals_full_derivation(spark, scratch):
     import os
 
