@@ -18,24 +18,64 @@ from sendlist.llm.tables import load
 
 # Names under which a notice such as "Licensed under the MIT License" may refer to a licence (SPDX identifiers).
 LICENSE_NAMES = {
-    "MIT": ["MIT License", "MIT", "Expat License"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0", "Apache 2.0"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2", "GPL-2.0"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3", "GPL-3.0"],
-    "LGPL-2.0": ["GNU Library General Public License, version 2", "GNU Library General Public License v2.0", "LGPL-2.0"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1", "LGPL-2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3", "LGPL-3.0"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "AGPLv3", "AGPL-3.0"],
-    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License", "BSD-2-Clause"],
-    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "BSD-3-Clause"],
-    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "0BSD"],
+    "AFL-3.0": ["Academic Free License v3.0", "Academic Free License, version 3.0", "AFL-3.0"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache Software License 2.0", "Apache 2.0 License", "Apache-2.0", "Apache 2.0", "Apache 2", "Apache License 2"],
+    "Artistic-2.0": ["Artistic License 2.0", "Artistic-2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "Revised BSD License", "BSD-3-Clause"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0", "Boost Software License", "BSL-1.0"],
+    "CC0-1.0": ["Creative Commons Zero v1.0 Universal", "CC0 1.0 Universal", "CC0 1.0", "CC0-1.0", "CC0"],
+    "CDDL-1.0": ["Common Development and Distribution License 1.0", "Common Development and Distribution License, Version 1.0", "CDDL-1.0"],
+    "ECL-2.0": ["Educational Community License, Version 2.0", "ECL-2.0"],
+    "EUPL-1.2": ["European Union Public Licence v1.2", "European Union Public Licence 1.2", "EUPL v1.2", "EUPL-1.2"],
     "ISC": ["ISC License", "ISC"],
-    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0", "CC0-1.0"],
-    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC-BY-4.0"],
-    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0", "CC-BY-SA-4.0"],
-    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0", "CC-BY-NC-4.0"],
-    "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0", "CC-BY-ND-4.0"],
+    "MIT": ["MIT License", "MIT", "MIT/X11 License", "Expat License"],
+    "MS-PL": ["Microsoft Public License", "MS-PL"],
+    "NCSA": ["University of Illinois/NCSA Open Source License", "NCSA"],
+    "ODbL-1.0": ["Open Database License v1.0", "Open Database License", "ODbL-1.0", "ODbL"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License 1.1", "SIL Open Font License", "OFL-1.1"],
+    "PostgreSQL": ["PostgreSQL License"],
+    "PSF-2.0": ["Python Software Foundation License", "PSF License", "PSF-2.0"],
+    "Unlicense": ["Unlicense"],
+    "WTFPL": ["Do What The F*ck You Want To Public License", "WTFPL"],
+    "Zlib": ["zlib License", "zlib/libpng License", "Zlib"],
 }
+# Licences whose versions are written in many ways: their names and their versions.
+VERSIONED_NAMES = {
+    "AGPL": (["GNU Affero General Public License", "Affero General Public License", "GNU AGPL", "AGPL"], ["3.0"]),
+    "EPL": (["Eclipse Public License", "EPL"], ["1.0", "2.0"]),
+    "GFDL": (["GNU Free Documentation License", "GFDL"], ["1.1", "1.2", "1.3"]),
+    "GPL": (["GNU General Public License", "GNU GPL", "GPL"], ["2.0", "3.0"]),
+    "LGPL": (["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"], ["2.0", "2.1", "3.0"]),
+    "MPL": (["Mozilla Public License", "MPL"], ["1.1", "2.0"]),
+}
+VERSION_FORMS = ["{}", "v{}", "v {}", "version {}", "{} License"]
+# Creative Commons licences: the terms after "BY", as in the identifier and in words.
+CREATIVE_COMMONS = {
+    "": "Attribution",
+    "-SA": "Attribution-ShareAlike",
+    "-NC": "Attribution-NonCommercial",
+    "-ND": "Attribution-NoDerivatives",
+    "-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def license_names() -> dict[str, str]:
+    """Every known name of a licence, normalised, with the licence's SPDX identifier."""
+    names = {name: spdx for spdx, known in LICENSE_NAMES.items() for name in known}
+    for family, (known, versions) in VERSIONED_NAMES.items():
+        for version in versions:
+            for written in {version, version.removesuffix(".0")}:
+                names |= {f"{name} {form.format(written)}": f"{family}-{version}" for name in known for form in VERSION_FORMS}
+                names |= {f"{name}v{written}": f"{family}-{version}" for name in known}
+    for terms, words in CREATIVE_COMMONS.items():
+        for version in ("2.0", "2.5", "3.0", "4.0"):
+            for name in (f"CC BY{terms} {version}", f"Creative Commons {words} {version}", f"Creative Commons BY{terms} {version}"):
+                names |= {f"{name}{end}": f"CC-BY{terms}-{version}" for end in ("", " License", " International", " International License", " Unported License")}
+    return {_plain_name(name): spdx for name, spdx in names.items()}
+
 
 # Sentences of the licence texts, by identifier, without the parts that differ between copies, such as the holder's name.
 LICENSE_SENTENCES = {
@@ -55,6 +95,8 @@ LICENSE_SENTENCES = {
     "version-2": "version 2 of the License",
     "version-2.1": "version 2.1 of the License",
     "version-3": "version 3 of the License",
+    "public-domain": "This is free and unencumbered software released into the public domain.",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software",
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
@@ -74,13 +116,19 @@ SEQUENCE_RULES = [
     (["lgpl-terms", "version-3"], "LGPL-3.0"),
     (["agpl-terms", "version-3"], "AGPL-3.0"),
     (["mpl-terms"], "MPL-2.0"),
+    (["public-domain"], "Unlicense"),
+    (["boost-grant"], "BSL-1.0"),
 ]
 
 # Words before the licence names of a notice, and those that may stand before each name.
 NOTICES = ["licensed under", "released under", "distributed under", "available under", "modify it under", "spdx license identifier"]
-JOINTS = r"(?:(?:the|terms|of|either|both|under|and|or) )*"
+JOINTS = r"(?:(?:the|a|an|terms|of|either|both|under|and|or) )*"
+# A notice after one of these says the opposite.
+DENIALS = ["not", "never", "cannot be", "isn t", "aren t", "no longer", "not be"]
+# "License: MIT", as package descriptions and file heads write it.
+FIELD = r"(?i)\blicen[cs]e\s*:"
 # Every known sentence and notice holds one of these; other texts are skipped.
-MENTION = "(?i)" + "|".join(["licen[cs]", "redistribut", "permission", *(n.replace(" ", r"[^\p{L}\p{N}]+") for n in NOTICES)])
+MENTION = "(?i)" + "|".join(["licen[cs]", "redistribut", "permission", "unencumbered", *(n.replace(" ", r"[^\p{L}\p{N}]+") for n in NOTICES)])
 # A line without letters and digits, such as an empty line of a comment block, ends a sentence too.
 SENTENCE_END = r"(?<=[.!?;])\s+|\n[^\p{L}\p{N}]*\n"
 
@@ -108,9 +156,9 @@ def license_sentences(text: Column) -> Column:
     empty and unlicensed texts give an empty array.
     """
     texts = {_plain_name(sentence): name for name, sentence in LICENSE_SENTENCES.items()}
-    spdx = {_plain_name(n): i for i, names in LICENSE_NAMES.items() for n in names}
+    spdx = license_names()
     name = rf"(?<![^ ])(?:{'|'.join(re.escape(n) for n in sorted(spdx, key=len, reverse=True))})(?![^ ])"
-    notice = rf"(?:{'|'.join(NOTICES)}) {JOINTS}{name}(?: {JOINTS}{name})*"
+    notice = rf"(?<!\b(?:{'|'.join(DENIALS)}) )(?:{'|'.join(NOTICES)}) {JOINTS}{name}(?: {JOINTS}{name})*"
     # Layouts break sentences at other places, so a known sentence may run across the bars between sentences; a notice may not.
     known = "|".join("[ |]+".join(map(re.escape, t.split())) for t in texts)
     pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{known})(?![\p{{L}}\p{{N}}])|{notice}"
@@ -120,7 +168,7 @@ def license_sentences(text: Column) -> Column:
         named = F.transform(F.regexp_extract_all(match, F.lit(name), F.lit(0)), lambda n: F.concat(F.lit("="), F.try_element_at(_lookup(spdx), n)))
         return F.when(sentence.isNotNull(), F.array(sentence)).otherwise(named)
 
-    plain = F.array_join(F.transform(F.split(text, SENTENCE_END), _plain), " | ")
+    plain = F.array_join(F.transform(F.split(F.regexp_replace(text, FIELD, f" {NOTICES[0]} "), SENTENCE_END), _plain), " | ")
     found = F.flatten(F.transform(F.regexp_extract_all(plain, F.lit(pattern), F.lit(0)), identify))
     return F.when(text.rlike(MENTION), found).otherwise(F.array().cast("array<string>"))
 

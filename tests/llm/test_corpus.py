@@ -183,6 +183,17 @@ def test_license_notices(spark):
         "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
         "Released under the MIT License. ISC is something else.": ["MIT"],
         "Released under the Apache License 2.0 by people at MIT.": ["Apache-2.0"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "Licensed under the GNU General Public License v3": ["GPL-3.0"],
+        "License: MIT": ["MIT"],
+        "name: example\nlicense: GPL-3.0-or-later\nversion: 2": ["GPL-3.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "This program is made available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Licensed under CC BY-NC-SA 4.0 or the GNU LGPL version 2.1": ["CC-BY-NC-SA-4.0", "LGPL-2.1"],
+        "This file is not licensed under the MIT License.": [],
+        "It is no longer released under the MIT License.": [],
+        "We never talked about a license with MIT.": [],
     }
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
     assert [r.licenses for r in sorted(found)] == list(texts.values())
