@@ -47,10 +47,10 @@ def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _sorted_runs(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _sorted_runs(df: DataFrame, id_col: str, text_col: str, carried: list[str]) -> DataFrame:
     text = normalised(F.col(text_col))
     keyed = df.select(
-        F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),
+        F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"),
         F.col(id_col).alias("id"),
         text.alias("text"),
         F.substring(text, 1, PREFIX_CHARS).alias("prefix"),
@@ -96,12 +96,15 @@ def mark_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     texts form one group. An empty table gives an empty result.
     """
     ids = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    runs = stage(_sorted_runs(ids, "id", "body").select(F.col("row.id").alias("id"), "digest", "part", "run", "starts"), "content-sort")
+    runs = stage(_sorted_runs(ids, "id", "body", ["id"]).select(F.col("row.id").alias("id"), "digest", "part", "run", "starts"), "content-sort")
     rows = runs.join(_boundaries(runs), "part").select(
-        "id", "digest", (F.col("run") + F.col("shift")).alias("group"), (F.col("starts") & ~(F.col("continues") & (F.col("run") == 0))).alias("kept")
+        "id", "digest", "part", "run", (F.col("run") + F.col("shift")).alias("group"), (F.col("starts") & ~(F.col("continues") & (F.col("run") == 0))).alias("kept")
     )
-    repeated = rows.groupBy("group").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")).filter("group_size > 1")
-    return rows.join(repeated, "group", "left").select(
+    # Joined by partition and run, a text with very many copies stays spread over the partitions it was sorted into.
+    parts = rows.groupBy("part", "run").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.first("group").alias("group"))
+    groups = parts.groupBy("group").agg(F.min("first").alias("keep_id"), F.sum("n").alias("group_size")).filter("group_size > 1")
+    repeated = parts.join(groups, "group").select("part", "run", "keep_id", "group_size")
+    return rows.join(repeated, ["part", "run"], "left").select(
         F.col("id").alias(id_col),
         F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -112,7 +115,7 @@ def mark_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
 
 def drop_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that ``mark_copies`` keeps, with all their columns."""
-    runs = stage(_sorted_runs(df, id_col, text_col).filter("starts"), "content-sort")
+    runs = stage(_sorted_runs(df, id_col, text_col, df.columns).filter("starts"), "content-sort")
     return runs.join(_boundaries(runs), "part").filter("NOT (continues AND run = 0)").select("row.*")
 
 
