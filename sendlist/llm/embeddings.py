@@ -37,7 +37,9 @@ LEVEL_RATIO = 16
 BATCH = 512
 # Vectors of a shard that a batch of queries is compared with at once.
 BLOCK = 8192
-AUDIT_VECTORS = 256
+# Vectors that are audited: more where fewer than LINKED_VECTORS of them have links.
+AUDIT_VECTORS = (256, 4096)
+LINKED_VECTORS = 50
 AUDIT_RECALL = 0.98
 
 
@@ -228,40 +230,64 @@ def near_links(vectors: DataFrame, similarity: float) -> DataFrame:
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
     # One file name per shard comes to the driver.
     files = sorted(r["file"] for r in dealt.groupBy("shard").applyInArrow(_build(folder), "file string").collect())
-    sample = vectors.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(AUDIT_VECTORS).collect()
-    if not sample:
-        return spark.createDataFrame([], "a bigint, b bigint")
-    sample_ids, sample_vectors = np.array([r["id"] for r in sample]), np.array([r["vector"] for r in sample])
-
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                ids = batch.column("id").to_numpy()
-                row, query = np.nonzero(_matrix(batch.column("vector")) @ sample_vectors.T >= similarity)
-                a, b = ids[row], sample_ids[query]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[a != b]), pa.array(np.maximum(a, b)[a != b])], names=["a", "b"])
-
-    audit = stage(vectors.mapInArrow(exact, "a bigint, b bigint").distinct(), "audit")
-    expected, beam = audit.count(), BEAM
-    spread = vectors.repartition("id")
+    audit = _audited_links(vectors, similarity)
+    expected = audit.groupBy("id").agg(F.count("*").alias("expected"))
+    beam, spread = BEAM, vectors.repartition("id")
     while True:
         links = stage(spread.mapInArrow(_search(folder, files, similarity, beam), "a bigint, b bigint").distinct(), "vector-links")
-        if audit.join(links, ["a", "b"]).count() >= AUDIT_RECALL * expected or beam > WIDEST_BEAM:
+        both = links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(links.select("b", "a"))
+        found = audit.join(both, ["id", "other"]).groupBy("id").agg(F.count("*").alias("found"))
+        # Recall is the mean over vectors, so a large group cannot hide what is missed elsewhere.
+        recall = expected.join(found, "id", "left").agg(F.avg(F.coalesce("found", F.lit(0)) / F.col("expected"))).first()[0]
+        if recall is None or recall >= AUDIT_RECALL or beam > WIDEST_BEAM:
             return links
         beam *= 2
 
 
+def _audited_links(vectors: DataFrame, similarity: float) -> DataFrame:
+    """``id, other``: all links of some vectors, by exact comparison with the whole table.
+
+    The vectors are drawn by a hash of their identifiers. Where links are so
+    rare that those drawn have hardly any, many more are drawn.
+    """
+    rows = vectors.count()
+    for wanted in AUDIT_VECTORS:
+        share = int(min(1.0, wanted / max(1, rows)) * (1 << 40))
+        sample = vectors.filter(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 40)) < share).collect()
+        if not sample:
+            continue
+        sample_ids, sample_vectors = np.array([r["id"] for r in sample]), np.array([r["vector"] for r in sample])
+
+        def exact(batches: Iterator[pa.RecordBatch], ids: np.ndarray = sample_ids, known: np.ndarray = sample_vectors) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, BLOCK):
+                    part = batch.slice(start, BLOCK)
+                    row, query = np.nonzero(_matrix(part.column("vector")) @ known.T >= similarity)
+                    other, own = part.column("id").to_numpy()[row], ids[query]
+                    yield pa.RecordBatch.from_arrays([pa.array(own[own != other]), pa.array(other[own != other])], names=["id", "other"])
+
+        links = stage(vectors.mapInArrow(exact, "id bigint, other bigint"), "audit")
+        if wanted == AUDIT_VECTORS[-1] or len(sample) >= rows or links.select("id").distinct().count() >= LINKED_VECTORS:
+            return links
+    return vectors.sparkSession.createDataFrame([], "id bigint, other bigint")
+
+
 def near_groups(df: DataFrame, similarity: float = SIMILARITY, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``id_col, n_links, component_id, kept`` for every row.
 
     ``n_links`` counts the other vectors whose cosine reaches ``similarity``;
     ``component_id`` is the smallest identifier that a chain of links reaches.
     Vectors that are null, zero or hold a null or non-finite component link
-    with nothing, nor do rows without identifier. Identifiers must be unique
-    and vectors of one length.
+    with nothing, nor do rows without identifier and vectors of another length
+    than most. Rows that repeat an identifier stand for one vector, the greatest
+    of theirs, and get the same result.
     """
     digest = F.sha2(F.array_join(F.col("vector").cast("array<string>"), " "), 256)
     vectors = stage(_unit_vectors(df, id_col, vector_col).withColumn("digest", digest), "unit-vectors")
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    vectors = vectors.filter(F.size("vector") == (lengths["length"] if lengths else 0))
+    if not vectors.groupBy("id").count().filter("count > 1").isEmpty():  # vectors are moved only where this is needed
+        vectors = stage(vectors.groupBy("id").agg(F.max(F.struct("vector", "digest")).alias("v")).select("id", "v.*"), "single-vectors")
     classes = vectors.groupBy("digest").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     classes = stage(classes, "vector-classes")
     links = near_links(classes.select(F.col("rep").alias("id"), "vector"), similarity)

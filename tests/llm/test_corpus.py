@@ -248,6 +248,22 @@ def test_large_groups_of_equal_vectors_link_completely(spark, noise):
     assert found == {*((i, 1200, 0, i == 0) for i in range(1201)), (1201, 0, 1201, True)}
 
 
+def test_repeated_identifiers_and_other_lengths(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (3, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
+    found = embeddings.near_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.component_id or 0, r.n_links) for r in found) == [(0, 0, 0), (1, 1, 1), (1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 3, 0)]
+
+
+def test_rare_links_are_audited(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(3000, 16))
+    vectors[1::60] = vectors[::60] + rng.normal(size=(50, 16)) * 0.01
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    unit = embeddings.stage(embeddings._unit_vectors(rows, "vec_id", "embedding"), "unit")
+    assert embeddings._audited_links(unit, 0.95).select("id").distinct().count() >= 100
+    assert sum(r.n_links for r in embeddings.near_groups(rows).collect()) >= 98
+
+
 def test_components(spark):
     edges = [(i + 1, i) for i in range(20)] + [(30, 31), (31, 32), (40, 40)]
     found = dict(components.components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
