@@ -32,7 +32,7 @@ MATRIX_CELLS = 1 << 20
 # Words of more bytes merge by a queue.
 MATRIX_BYTES = 256
 # A cache that grows past this many words is emptied; that costs time, never results.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 100_000
 
 
 class PairTable:

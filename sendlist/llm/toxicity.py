@@ -49,7 +49,9 @@ TRAIN_CHARS = 10_000
 HASH_VALUES = 1 << 40
 THRESHOLD = 0.7
 # A cache that grows past this many entries is emptied; that costs time, never results.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
+# Texts that are scored at once.
+GROUP_TEXTS = 400
 
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -233,8 +235,8 @@ def score_texts(df: DataFrame, model: tuple[np.ndarray, float], text_col: str =
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _scorer(*packed.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                part = batch.slice(start, 2000)
+            for start in range(0, batch.num_rows, GROUP_TEXTS):
+                part = batch.slice(start, GROUP_TEXTS)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scorer.score(part.column(text_col)))], names=[*part.schema.names, score_col])
 
     return rows.mapInArrow(score, rows.withColumn(score_col, F.lit(0.0)).schema)

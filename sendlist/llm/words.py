@@ -20,7 +20,7 @@ from sendlist.llm.byte_words import TextBytes
 # The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A store that grows past this many pieces is emptied; that costs time, never results.
-STORE_PIECES = 1_500_000
+STORE_PIECES = 500_000
 # Marks that often follow a word; the split pattern cuts between a letter or digit and them.
 MARKS = ".,;:!?"
 # Texts are encoded in groups of about this many bytes to bound memory.
