@@ -35,6 +35,16 @@ def dob_cutoff(n: Column, as_of: Column) -> Column:
     return F.date_sub(as_of, days)
 
 
+def age_limits(born: Column, as_of: dt.date) -> tuple[Column, Column]:
+    """The highest age whose cutoff a birth date reaches, and the lowest whose cutoff it does not pass.
+
+    Both count by :func:`cutoff_date`. Someone born on the cutoff of an age
+    counts as that old and as younger, so the two may be equal.
+    """
+    quarters = F.date_diff(F.lit(as_of), born).cast("long") * 4
+    return (F.floor((quarters + 3) / DAYS_PER_YEAR_X4), F.ceil(quarters / DAYS_PER_YEAR_X4))
+
+
 def parse_birthday(text: Column) -> Column:
     """Date denoted by free birthday text, NULL unless it has an accepted shape and is a real date."""
     expr = None

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sendlist.functions.text import trim_email
-from sendlist.jobs.audiences import CLEAN_ZIPS_SQL, PROFILE_JOIN, transaction_extract_sql, uploaded_zip_list
+from sendlist.jobs.audiences import AS_OF, BIRTH_DATE_SQL, CLEAN_ZIPS_SQL, PROFILE_JOIN, transaction_extract_sql, uploaded_zip_list
 from sendlist.operators.criteria import Criterion
 from sendlist.operators.lists import mailing_lists
 from sendlist.plans.channels import channel_complete
+from sendlist.plans.inventory import criterion_inventory
 from sendlist.schemas import CHANNELS
 from sendlist.sources.tables import Tables
 
@@ -144,3 +145,38 @@ TRANSACTION_ACCOUNT_SPREAD_SQL = (
     + transaction_extract_sql("dob <= DATE '1976-06-01'", "strftime(l.dob, '%Y-%m-%d')")
     + ") WHERE email IS NOT NULL AND trim(account_name) <> '' GROUP BY email) GROUP BY accounts"
 )
+
+
+def audience_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and list entries a request for each single age, state or ZIP code would deliver per channel.
+
+    Lets operators size a request without running it; all values are counted in one pass.
+    """
+    return criterion_inventory(Tables(spark, data_dir), AS_OF)
+
+
+_TRAITS_SQL = (
+    "SELECT *, 'age' AS t, 'greater' AS c, CAST(n AS VARCHAR) AS v FROM x, ages WHERE age >= n OR born <= cutoff "
+    "UNION ALL SELECT *, 'age', 'less', CAST(n AS VARCHAR) FROM x, ages WHERE age < n OR born >= cutoff "
+    "UNION ALL SELECT *, NULL, NULL, 'state', 'include', state FROM x WHERE state <> '' AND state NOT LIKE '%,%' AND upper(trim(state)) = state "
+    "UNION ALL SELECT *, NULL, NULL, 'zips', 'include', zip FROM x WHERE trim(zip) <> '' AND length(zip) <= 10"
+)
+AUDIENCE_INVENTORY_SQL = (
+    "WITH ages AS (SELECT n, DATE '2026-06-01' - CAST(floor(n * 365.25) AS INTEGER) AS cutoff FROM range(18, 100) r(n)), people AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS channel, p.email, d.age, CAST(NULL AS DATE) AS born, d.state, d.zip {PROFILE_JOIN.format(profile=table)}"
+        for name, table in (("GREEN", "profile_green"), ("BLUE", "profile_blue"))
+    )
+    + f" UNION ALL SELECT 'ARCAMAX', email, NULL, {BIRTH_DATE_SQL}, state, zip FROM subscribers), "
+    f"chosen AS ({_TRAITS_SQL.replace('FROM x', 'FROM people')}), "
+    "feed AS (SELECT email_address, created_at, CAST(NULL AS INTEGER) AS age, dob AS born, state, zip FROM transactions "
+    "WHERE email_address IS NOT NULL AND created_at IS NOT NULL), "
+    "latest AS (SELECT email_address, t, c, v, max(created_at) AS at FROM "
+    f"({_TRAITS_SQL.replace('FROM x', 'FROM feed')}) GROUP BY ALL), "
+    "orange AS (SELECT t, c, v, l.email_address AS email, f.account_name FROM latest l "
+    "JOIN transactions x ON x.email_address = l.email_address AND x.created_at = l.at JOIN feed_accounts f ON x.feed_id = f.feedid "
+    "JOIN email_profiles p ON l.email_address = p.email_address JOIN responders r ON l.email_address = r.email) "
+    "SELECT t AS criteria_type, c AS comp_type, v AS criteria_value, channel, count(*) AS complete_rows, "
+    "count(DISTINCT {'email': email}) AS final_rows FROM chosen GROUP BY ALL "
+    "UNION ALL SELECT t, c, v, 'ORANGE', count(*), count(DISTINCT {'email': email, 'account': account_name}) FROM orange GROUP BY ALL"
+)

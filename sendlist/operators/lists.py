@@ -51,6 +51,18 @@ def mailing_lists(complete: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def without_suppressed(lists: DataFrame, suppressed: DataFrame) -> DataFrame:
+    """Rows of ``lists`` whose ``email`` is on no suppression list.
+
+    Addresses are equal if they are so without outer spaces and in lower case.
+    NULL e-mails drop out of the lists and suppress nobody.
+    """
+    address = F.lower(F.trim("email"))
+    gone = suppressed.select(address.alias("_gone")).distinct()
+    known = lists.filter(F.col("email").isNotNull())
+    return known.join(gone, address == F.col("_gone"), "left_anti")
+
+
 def account_counts(pairs: DataFrame) -> DataFrame:
     """(account_name, emails, rank): distinct e-mails per cleaned account, ranked by count.
 

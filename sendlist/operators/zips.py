@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendlist.operators.sizing import DEFAULT_BROADCAST_ROWS, bounded_count, maybe_broadcast
@@ -24,6 +24,11 @@ class EmptyZipList(ValueError):
     """The cleaned ZIP list has no entries; a request using it must fail, not match nobody."""
 
 
+def usable_zip(code: Column) -> Column:
+    """True for codes that a cleaned list keeps: not NULL, not blank, at most 10 characters."""
+    return code.isNotNull() & (F.trim(code) != F.lit("")) & (F.char_length(code) <= MAX_ZIP_LENGTH)
+
+
 def clean_zip_list(raw: DataFrame, column: str = "zip_code", keys: tuple[str, ...] = ()) -> DataFrame:
     """Distinct usable entries: not NULL, not blank, at most 10 characters, kept exactly as stored.
 
@@ -32,7 +37,7 @@ def clean_zip_list(raw: DataFrame, column: str = "zip_code", keys: tuple[str, ..
     z = F.col(column)
     return (
         raw.select(*keys, z.alias("zip_code"))
-        .filter(z.isNotNull() & (F.trim(z) != F.lit("")) & (F.char_length(z) <= MAX_ZIP_LENGTH))
+        .filter(usable_zip(z))
         .distinct()
     )
 

@@ -8,6 +8,7 @@ columns it needs and filters before it joins.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sendlist.schemas import TABLE_SCHEMAS
 
@@ -22,6 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet file ``path``, or the files that arrive in the folder ``path``, as a stream."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Spark streams folders; as a pattern, the path may name a single file too.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 class Tables:
     """Lazy accessor for the tables of one data folder: ``Tables(spark, d).transactions``."""
 

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sendlist.operators.latest import EMAIL, TIME
 from sendlist.schemas import TRANSACTIONS
+from sendlist.sources.tables import table_stream
 
 TIMES = f"{EMAIL} string, latest_at timestamp_ntz"
 
@@ -61,9 +62,5 @@ class LatestMatchingTable:
 
 
 def transaction_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet file ``path``, or the files that arrive in the folder ``path``, as a stream."""
-    reader = spark.readStream.schema(TRANSACTIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # Spark streams folders; as a pattern, the path may name a single file too.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    """The transactions in the Parquet file ``path``, or in files that arrive in the folder ``path``, as a stream."""
+    return table_stream(spark, path, TRANSACTIONS, max_files_per_trigger)

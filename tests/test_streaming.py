@@ -25,7 +25,7 @@ def batch_answer(df):
     return sorted(map(tuple, latest_matching(df, lambda d: d.filter(predicate())).collect()), key=repr)
 
 
-def write_files(spark, rows, folder, start, n_files):
+def write_files(spark, rows, folder, start, n_files, schema=TRANSACTIONS):
     """Write rows in the given order as n_files parquet files named so they arrive in that order."""
     size = max(1, -(-len(rows) // n_files))
     os.makedirs(folder, exist_ok=True)
@@ -33,7 +33,7 @@ def write_files(spark, rows, folder, start, n_files):
         chunk = rows[i * size : (i + 1) * size]
         if chunk:
             staging = os.path.join(folder + "-staging", f"{start + i:04d}")
-            spark.createDataFrame(chunk, TRANSACTIONS).coalesce(1).write.parquet(staging)
+            spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(staging)
             (part,) = glob.glob(os.path.join(staging, "part-*.parquet"))
             os.replace(part, os.path.join(folder, f"part{start + i:04d}.parquet"))
 
