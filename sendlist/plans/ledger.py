@@ -26,7 +26,7 @@ from sendlist.functions.display import count_text, format_size, percent, timesta
 from sendlist.functions.text import comma_items, digits_only, safe_name
 from sendlist.operators.sizing import bounded_count, maybe_broadcast
 from sendlist.schemas import CHANNEL_FIELDS, CHANNEL_RUNS, CHANNELS
-from sendlist.sources.ledger import next_seq
+from sendlist.sources.ledger import day_folder, next_seq
 
 NOT_SELECTED = "NOT_SELECTED"
 COMPLETED_STATUS, NO_DATA_STATUS, FAILED_STATUS = "Completed", "No Data Retrieved", "Failed"
@@ -319,37 +319,44 @@ def channel_status_rows(requests: DataFrame) -> DataFrame:
     )
 
 
+def _since_snapshot(store) -> tuple[DataFrame, list[str]]:
+    """The newest snapshot's rows with all appends that it does not cover, and the names of the appends of its open days.
+
+    Appends are told apart by folder, not by time: one that began before the
+    snapshot and ended after it still counts, if it took less than a day.
+    """
+    snaps = [int(path.split("/")[-2].removeprefix("snap-")) for path in store.committed(store.snapshot_path, "snap-*/status")]
+    if not snaps:
+        names = store.committed_appends()
+        return store.channel_runs(names), names
+    folder = f"{store.snapshot_path}/snap-{max(snaps)}"
+    names = store.committed_appends(day_folder(max(snaps), 1))
+    covered = {r["name"] for r in store.spark.read.schema("name string").parquet(f"{folder}/covered").collect()}
+    base = store.spark.read.schema(CHANNEL_RUNS).parquet(f"{folder}/status")
+    return base.unionByName(store.channel_runs([n for n in names if n not in covered])), names
+
+
 def snapshot_channel_status(store) -> str:
     """Write the current channel status of ``store`` as a snapshot and return its folder.
 
-    The snapshot lists the append folders that it covers; older appends stay
-    in place and later readers skip them.
+    It builds on the snapshot before and reads only newer appends. It names the
+    appends of its own day and the day before that it covers; those of earlier
+    days are covered as a whole. Appends stay in place.
     """
-    covered = store.committed_appends()
-    if not covered:
+    updates, names = _since_snapshot(store)
+    if not names and not store.committed(store.snapshot_path, "snap-*/status"):
         return ""
-    folder = f"{store.snapshot_path}/snap-{next_seq()}"
-    current = current_status(store.channel_runs(covered), openings=RUN_OPENINGS).withColumnRenamed("last_seq", "seq")
-    store.spark.createDataFrame([(name,) for name in covered], "name string").write.parquet(f"{folder}/covered")
-    current.write.parquet(f"{folder}/status")
+    seq = next_seq()
+    folder = f"{store.snapshot_path}/snap-{seq}"
+    open_days = [(name,) for name in names if name >= day_folder(seq, 1)]
+    store.spark.createDataFrame(open_days, "name string").write.parquet(f"{folder}/covered")
+    current_status(updates, openings=RUN_OPENINGS).withColumnRenamed("last_seq", "seq").write.parquet(f"{folder}/status")
     return folder
 
 
 def current_channel_status(store) -> DataFrame:
-    """Current channel status from the newest complete snapshot plus only the appends that it does not cover.
-
-    Appends are told apart by folder, not by time: one that began before the
-    snapshot and ended after it still counts.
-    """
-    names = store.committed_appends()
-    snaps = sorted(store.committed(store.snapshot_path, "snap-*/status"), key=lambda path: int(path.split("snap-")[1].split("/")[0]))
-    if not snaps:
-        return current_status(store.channel_runs(names), openings=RUN_OPENINGS)
-    folder = snaps[-1].removesuffix("/status")
-    covered = {r["name"] for r in store.spark.read.parquet(f"{folder}/covered").collect()}
-    base = store.spark.read.schema(CHANNEL_RUNS).parquet(f"{folder}/status")
-    newer = store.channel_runs([n for n in names if n not in covered])
-    return current_status(base.unionByName(newer), openings=RUN_OPENINGS)
+    """Current channel status from the newest complete snapshot and the appends that it does not cover."""
+    return current_status(_since_snapshot(store)[0], openings=RUN_OPENINGS)
 
 
 def overall_from_runs(current: DataFrame) -> DataFrame:

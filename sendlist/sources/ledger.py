@@ -6,10 +6,15 @@ sequence number. The current state is derived by reading the log (last write
 wins per attribute, see :func:`sendlist.plans.ledger.current_status`), so
 writers never rewrite a table that readers may be scanning, and a retried
 write only adds a duplicate that the derivation ignores.
+
+Appends are kept in a folder per day. A snapshot covers all days before its
+own and the one before, so readers list the folders of a few days only,
+however long the log is.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 import time
 
@@ -17,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlist.schemas import CHANNEL_RUNS, LONG, STR, struct_of
+from sendlist.session import list_dirs
 
 REQUEST_RUNS = struct_of(
     ("request_id", LONG),
@@ -41,6 +47,17 @@ def next_seq() -> int:
         return _last_seq[0]
 
 
+def day_folder(seq: int, days_before: int = 0) -> str:
+    """The folder of the UTC day on which ``seq`` was given out, or of one some days before."""
+    day = dt.datetime.fromtimestamp(seq / 1e9, dt.timezone.utc) - dt.timedelta(days=days_before)
+    return f"day-{day:%Y%m%d}"
+
+
+def append_name(seq: int) -> str:
+    """Where an append stands in its table."""
+    return f"{day_folder(seq)}/update-{seq}"
+
+
 def _conform(df: DataFrame, schema) -> DataFrame:
     """Columns of ``schema`` in order: present ones cast, missing ones NULL, ``seq`` stamped when absent."""
     cols = []
@@ -87,7 +104,7 @@ class LedgerStore:
     @staticmethod
     def _append(df: DataFrame, table: str, coalesce: bool = True) -> None:
         """Each append is its own folder, so concurrent writers never share a commit area."""
-        (df.coalesce(1) if coalesce else df).write.mode("error").parquet(f"{table}/update-{next_seq()}")
+        (df.coalesce(1) if coalesce else df).write.mode("error").parquet(f"{table}/{append_name(next_seq())}")
 
     def append_channels(self, updates: DataFrame) -> None:
         """Append a DataFrame of channel updates (any subset of the columns; ``seq`` defaults to now)."""
@@ -112,9 +129,11 @@ class LedgerStore:
         found = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
         return [status.getPath().getParent().toString() for status in found or []]
 
-    def committed_appends(self) -> list[str]:
-        """Names of the append folders of channel updates whose write has ended."""
-        return sorted(path.rsplit("/", 1)[1] for path in self.committed(self.channel_path, "update-*"))
+    def committed_appends(self, first_day: str = "") -> list[str]:
+        """Names of the append folders of channel updates whose write has ended, from the day folder ``first_day`` on."""
+        days = sorted(day for day in list_dirs(self.spark, self.channel_path) if day.startswith("day-") and day >= first_day)
+        found = self.committed(self.channel_path, f"{{{','.join(days)}}}/update-*") if days else []
+        return sorted("/".join(path.rsplit("/", 2)[1:]) for path in found)
 
     @property
     def snapshot_path(self) -> str:

@@ -72,6 +72,6 @@ def record_timed_out(runs: DataFrame, ledger: LedgerStore) -> None:
     """Record the runs that exceeded their time as failed requests in the ledger, each run once."""
     reason = F.format_string("run %d timed out", "run_no")
     late = runs.filter("timed_out AND request_id IS NOT NULL").select("request_id", F.lit("failed").alias("overall_status"), reason.alias("error"))
-    if ledger.committed(ledger.request_path, "update-*"):
+    if ledger.committed(ledger.request_path, "day-*/update-*"):
         late = late.join(ledger.request_runs().select("request_id", "error"), ["request_id", "error"], "left_anti")
     ledger.append_requests(late)

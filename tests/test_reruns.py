@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from sendlist.operators.criteria import Criterion
 from sendlist.operators.zips import ZipList
 from sendlist.plans import ledger as L
 from sendlist.plans.runs import AudienceRequest, run_audience_request, run_merged_request
+from sendlist.sources import ledger as ledger_source
 from sendlist.sources.delivery import read_delivery, read_list, write_delivery
 from sendlist.sources.files import file_manifest
-from sendlist.sources.ledger import LedgerStore, next_seq
+from sendlist.sources.ledger import LedgerStore, append_name, next_seq
 from sendlist.sources.tables import Tables
 
 
@@ -48,10 +50,29 @@ def test_append_that_overlaps_a_snapshot_still_counts(spark, scratch):
     L.snapshot_channel_status(store)
     late = spark.createDataFrame([(2, "BLUE", early, "Failed")], "request_id long, channel string, seq long, status string")
     late = late.select("*", *(F.lit(None).cast(t).alias(n) for n, t in (("filename", "string"), ("path", "string"), ("row_count", "long"), ("size_bytes", "long"))))
-    late.write.parquet(f"{store.channel_path}/update-{early}")
+    late.write.parquet(f"{store.channel_path}/{append_name(early)}")
     assert {(r.request_id, r.status) for r in L.current_channel_status(store).collect()} == {(1, "Completed"), (2, "Failed")}
 
 
+def test_snapshots_build_on_each_other_and_close_old_days(spark, scratch, monkeypatch):
+    store, day = LedgerStore(spark, scratch), 86_400 * 10**9
+    clock = [time.time_ns() + day]
+    for module in (ledger_source, L):
+        monkeypatch.setattr(module, "next_seq", lambda: clock.__setitem__(0, clock[0] + 1) or clock[0])
+    for n in range(4):  # an update and a snapshot a day
+        store.record_channel(n, "GREEN", status="Completed", row_count=n)
+        store.record_channel(0, "GREEN", size_bytes=n)
+        L.snapshot_channel_status(store)
+        clock[0] += day
+    store.record_channel(9, "BLUE", status="Failed")
+    listed = []
+    read = LedgerStore.channel_runs
+    monkeypatch.setattr(LedgerStore, "channel_runs", lambda self, names=None: listed.extend(names or ()) or read(self, names))
+    found = {(r.request_id, r.status, r.row_count, r.size_bytes) for r in L.current_channel_status(store).collect()}
+    assert found == {(0, "Completed", 0, 3), (1, "Completed", 1, None), (2, "Completed", 2, None), (3, "Completed", 3, None), (9, "Failed", None, None)}
+    assert len(listed) == 1 and len(store.committed_appends()) == 9
+
+
 def test_row_counts_of_paths_with_spaces(spark, scratch):
     path = f"{scratch}/with space"
     write_delivery(spark.range(2).select(F.col("id").cast("string").alias("a"), F.lit("x").alias("b")).coalesce(1), path)
