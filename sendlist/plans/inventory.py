@@ -25,6 +25,7 @@ from sendlist.sources.tables import Tables
 FIRST_AGE, LAST_AGE = 18, 99
 CRITERION = ("criteria_type", "comp_type", "value")
 SPAN = (*CRITERION, "first", "last")
+TRAIT = ("criteria_type", "value", "at_least", "below")
 
 
 def requestable_state(state: Column) -> Column:
@@ -32,65 +33,82 @@ def requestable_state(state: Column) -> Column:
     return (state != "") & ~state.contains(",") & (F.upper(F.trim(state)) == state)
 
 
-def _spans(at_least: Column, below: Column, state: Column, zip_code: Column) -> Column:
-    """The criteria that select a row: ``at_least`` is the highest age that it reaches, ``below`` the lowest that it stays under."""
+def _traits(at_least: Column, below: Column, state: Column, zip_code: Column) -> Column:
+    """What requests can select a row by: ``at_least`` is the highest age that it reaches, ``below`` the lowest that it stays under."""
 
-    def span(kind: str, comparison: str, value: Column, first: Column, last: Column) -> Column:
-        parts = F.lit(kind), F.lit(comparison), value.cast("string"), first.cast("int"), last.cast("int")
-        return F.struct(*[part.alias(name) for part, name in zip(parts, SPAN)])
+    def trait(kind: str, value: Column, *ages: Column) -> Column:
+        parts = F.lit(kind), value.cast("string"), *[age.cast("int") for age in ages]
+        return F.struct(*[part.alias(name) for part, name in zip(parts, TRAIT)])
 
-    none, zero, first, last = F.lit(None), F.lit(0), F.lit(FIRST_AGE), F.lit(LAST_AGE)
+    none = F.lit(None)
     candidates = [
-        (at_least >= FIRST_AGE, span(AGE, GREATER, none, first, F.least(at_least, last))),
-        (below <= LAST_AGE, span(AGE, LESS, none, F.greatest(below, first), last)),
-        (requestable_state(state), span(STATE, INCLUDE, state, zero, zero)),
-        (usable_zip(zip_code), span(ZIPS, INCLUDE, zip_code, zero, zero)),
+        ((at_least >= FIRST_AGE) | (below <= LAST_AGE), trait(AGE, none, at_least, below)),
+        (requestable_state(state), trait(STATE, state, none, none)),
+        (usable_zip(zip_code), trait(ZIPS, zip_code, none, none)),
     ]
     return F.filter(F.array(*[F.when(condition, entry) for condition, entry in candidates]), lambda entry: entry.isNotNull())
 
 
-def people_spans(tables: Tables, as_of: dt.date) -> DataFrame:
-    """``channel, email`` and the span of every criterion that selects a row of a profile or newsletter channel."""
+def with_spans(traits: DataFrame) -> DataFrame:
+    """Replace each trait by the spans of the criteria that select it: two for an age, one for a state or ZIP code."""
+
+    def span(comparison: str, first: Column, last: Column) -> Column:
+        return F.struct(F.lit(comparison).alias("comp_type"), first.cast("int").alias("first"), last.cast("int").alias("last"))
+
+    older = span(GREATER, F.lit(FIRST_AGE), F.least("at_least", F.lit(LAST_AGE)))
+    younger = span(LESS, F.greatest("below", F.lit(FIRST_AGE)), F.lit(LAST_AGE))
+    included = span(INCLUDE, F.lit(0), F.lit(0))
+    spans = F.when(F.col("criteria_type") == AGE, F.array(older, younger)).otherwise(F.array(included))
+    return traits.select("*", F.inline(spans)).drop("at_least", "below").filter(F.col("first") <= F.col("last"))
+
+
+def people_traits(tables: Tables, as_of: dt.date) -> DataFrame:
+    """``channel, email`` and every trait of the rows of the profile and newsletter channels."""
     profiles = [
         tables.get(spec.profile_table).select(F.lit(name).alias("channel"), "email", "md5hash")
         for name, spec in CHANNEL_SPECS.items()
         if spec.shape == PROFILE
     ]
     age = F.col("age")
-    traits = tables.demographics.select("email_md5", _spans(age, age + 1, F.col("state"), F.col("zip")).alias("spans"))
-    matched = reduce(DataFrame.unionByName, profiles).join(traits, F.col("md5hash") == F.col("email_md5"))
+    matched = reduce(DataFrame.unionByName, profiles).join(tables.demographics, F.col("md5hash") == F.col("email_md5"))
     limits = age_limits(parse_birthday(F.col("birthday")), as_of)
-    subscribers = tables.subscribers.select(F.lit("ARCAMAX").alias("channel"), "email", _spans(*limits, F.col("state"), F.col("zip")).alias("spans"))
-    return matched.select("channel", "email", "spans").unionByName(subscribers).select("channel", "email", F.inline("spans"))
+    subscribers = tables.subscribers.select(F.lit("ARCAMAX").alias("channel"), "email", F.inline(_traits(*limits, F.col("state"), F.col("zip"))))
+    return matched.select("channel", "email", F.inline(_traits(age, age + 1, F.col("state"), F.col("zip")))).unionByName(subscribers)
 
 
-def people_counts(spans: DataFrame) -> DataFrame:
+def people_counts(traits: DataFrame) -> DataFrame:
     """``channel``, span, ``complete_rows, final_rows`` of the channels that deliver one row per selected person row.
 
-    The spans of one e-mail and comparison lie within each other, so the
-    widest holds every threshold at which the e-mail is on the FINAL list.
+    Rows are counted per trait, and e-mails by the widest ages of their rows,
+    which hold every threshold at which the e-mail is on the FINAL list. Both
+    groupings share one shuffle, in which each e-mail has one row per value.
     """
-    per_email = spans.groupBy("channel", *SPAN, "email").agg(F.count("*").alias("rows"))
-    complete = per_email.groupBy("channel", *SPAN).agg(F.sum("rows").alias("complete_rows"))
-    widest = per_email.groupBy("channel", *CRITERION, "email").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    final = widest.groupBy("channel", *SPAN).agg(F.count("*").alias("final_rows"))
-    return complete.withColumn("final_rows", F.lit(0)).unionByName(final.withColumn("complete_rows", F.lit(0)))
+    per_trait, per_email = ["channel", *TRAIT], ["channel", "criteria_type", "value", "email"]
+    grouped = traits.groupingSets([per_trait, per_email], *per_trait, "email").agg(
+        F.grouping("email").alias("all_emails"), F.count("*").alias("rows"), F.max("at_least").alias("oldest"), F.min("below").alias("youngest")
+    )
+    rows = F.when(F.col("all_emails") == 1, F.col("rows")).otherwise(0)
+    counts = grouped.groupBy("channel", "criteria_type", "value", F.col("oldest").alias("at_least"), F.col("youngest").alias("below")).agg(
+        F.sum(rows).alias("complete_rows"), F.sum(1 - F.col("all_emails")).alias("final_rows")
+    )
+    return with_spans(counts).select("channel", *SPAN, "complete_rows", "final_rows")
 
 
-def latest_spans(transactions: DataFrame, as_of: dt.date) -> DataFrame:
-    """``email_address, latest_at`` and the span of thresholds whose latest matching transaction is at that time.
+def latest_spans(transactions: DataFrame, members: DataFrame, as_of: dt.date) -> DataFrame:
+    """``members`` with ``latest_at`` and the span of thresholds whose latest matching transaction is at that time.
 
     The latest time at a threshold is the latest of all spans that hold it:
     a running maximum from the widest span inwards. An e-mail has at most one
     span per age, however many transactions it has.
     """
-    spans = _spans(*age_limits(F.col("dob"), as_of), F.col("state"), F.col("zip"))
+    traits = _traits(*age_limits(F.col("dob"), as_of), F.col("state"), F.col("zip"))
     keyed = transactions.filter("email_address IS NOT NULL AND created_at IS NOT NULL")
-    times = keyed.select("email_address", "created_at", F.inline(spans)).groupBy("email_address", *SPAN).agg(F.max("created_at").alias("at"))
+    latest = keyed.select("email_address", "created_at", F.inline(traits)).groupBy("email_address", *TRAIT).agg(F.max("created_at").alias("at"))
+    times = with_spans(latest.join(members, "email_address")).groupBy(*members.columns, *SPAN).agg(F.max("at").alias("at"))
     inwards = Window.partitionBy("email_address", *CRITERION).orderBy(F.desc(F.col("last") - F.col("first")))
     # What the next narrower span holds belongs to that span.
     return times.select(
-        "email_address",
+        *members.columns,
         *CRITERION,
         F.when(F.col("comp_type") == GREATER, F.coalesce(F.lead("last").over(inwards) + 1, "first")).otherwise(F.col("first")).alias("first"),
         F.when(F.col("comp_type") == LESS, F.coalesce(F.lead("first").over(inwards) - 1, "last")).otherwise(F.col("last")).alias("last"),
@@ -100,7 +118,7 @@ def latest_spans(transactions: DataFrame, as_of: dt.date) -> DataFrame:
 
 def transaction_counts(tables: Tables, as_of: dt.date) -> DataFrame:
     """``channel``, span, ``complete_rows, final_rows`` of the transaction channel."""
-    latest = latest_spans(tables.transactions, as_of).join(membership_counts(tables.email_profiles, tables.responders), "email_address")
+    latest = latest_spans(tables.transactions, membership_counts(tables.email_profiles, tables.responders), as_of)
     rows = tables.transactions.select(F.col("email_address").alias("email"), "created_at", "feed_id")
     at_latest = rows.join(latest, (F.col("email") == F.col("email_address")) & (F.col("created_at") == F.col("latest_at")))
     feeds = tables.feed_accounts.select("feedid", "account_name")
@@ -113,7 +131,7 @@ def transaction_counts(tables: Tables, as_of: dt.date) -> DataFrame:
 
 def criterion_inventory(tables: Tables, as_of: dt.date) -> DataFrame:
     """``criteria_type, comp_type, criteria_value, channel, complete_rows, final_rows`` for every value that reaches someone."""
-    counts = people_counts(people_spans(tables, as_of)).unionByName(transaction_counts(tables, as_of))
+    counts = people_counts(people_traits(tables, as_of)).unionByName(transaction_counts(tables, as_of))
     each = counts.withColumn("threshold", F.explode(F.sequence("first", "last")))
     value = F.coalesce("value", F.col("threshold").cast("string")).alias("criteria_value")
     return each.groupBy("criteria_type", "comp_type", value, "channel").agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from sendlist.jobs import reports as Rp
@@ -45,3 +47,9 @@ def test_duration_quantiles_hold_their_rank(spark, request, which):
 def test_account_spread_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same_bag(Rp.transaction_account_spread(spark, data_dir), data_dir, Rp.TRANSACTION_ACCOUNT_SPREAD_SQL)
+
+
+def test_inventory_shuffles_each_email_of_a_channel_once(spark, sf_small):
+    plan = Rp.audience_inventory(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r" Exchange hashpartitioning\((channel#.*)", plan)
+    assert len([k for k in keys if re.search(r"\bemail#", k)]) == 1
